@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtier import session
-from roadtier.operators import incidents, lookup
+from roadtier.operators import incidents, layout, lookup
 from roadtier.plans import accounting, feed_reports, reports, tiers
 from roadtier.sources import feed, tables
 from roadtier.sources.schema import GOLD_COLUMNS, RECORD_COLUMNS, SILVER_COLUMNS
@@ -282,3 +282,36 @@ def stream_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = feed_lines(spark, data_dir)
     return feed_reports.late_arrivals(lines, feed.parse_lines(lines))
+
+
+# ---------------------------------------------------------------- layout
+
+def tier_file_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write Bronze (~100,000 rows per file) and Gold (~500,000) and report the files.
+
+    One row per tier: files written, rows, and the smallest and largest file in rows.
+    """
+    run = session.run_folder(spark, "sizing")
+    bronze = incidents.as_bronze(records(spark, data_dir))
+    (
+        layout.cluster_by_keys(bronze, tables.TIER_PARTITIONS)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", layout.BRONZE_ROWS_PER_FILE)
+        .partitionBy(*tables.TIER_PARTITIONS)
+        .parquet(f"{run}/bronze")
+    )
+    tiers.build_gold(incidents.silver_from_records(records(spark, data_dir)), f"{run}/gold",
+                     rows_per_file=layout.GOLD_ROWS_PER_FILE)
+
+    def per_file(tier: str) -> DataFrame:
+        df = spark.read.parquet(f"{run}/{tier}")
+        files = df.groupBy(F.col("_metadata.file_path").alias("f")).agg(F.count(F.lit(1)).alias("n"))
+        return files.agg(
+            F.lit(tier).alias("tier"),
+            F.count(F.lit(1)).cast("bigint").alias("files"),
+            F.sum("n").cast("bigint").alias("rows"),
+            F.min("n").cast("bigint").alias("min_file_rows"),
+            F.max("n").cast("bigint").alias("max_file_rows"),
+        )
+
+    return per_file("bronze").unionByName(per_file("gold"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from roadtier.plans import jobs, reference_sql
+from roadtier.plans import jobs, models, reference_sql
 from tests.compare import duck, rows_equal
 
 
@@ -15,7 +15,8 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", reference_sql.available())
 def test_report_matches_reference(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+    job = getattr(jobs, name, None) or getattr(models, name)
+    df = job(spark, sf001)
     expected = con.execute(reference_sql.reference_sql(name)).fetchall()
     cols = [d[0] for d in con.description]
     assert df.columns == cols
