@@ -7,7 +7,8 @@ Silver applies six steps in a fixed order, and the order is part of the meaning:
    (null or NaN; an empty-string id stays);
 3. fill null/NaN weather measures with 0.0 (wind chill and distance keep their nulls);
 4. keep one row per id: latest ``start_time``, then lowest ``description`` (nulls
-   last), then the lowest full row, so the choice is repeatable;
+   last), then the lowest severity, coordinates, end time, distance and weather
+   time, so the choice does not depend on input order;
 5. keep severity 1..4 and start coordinates within the globe, bounds inclusive;
 6. flag ``temp_valid`` for temperatures in [-50, 150] after the fill.
 
@@ -60,19 +61,37 @@ def clean(df: DataFrame) -> DataFrame:
     return quality.fill_missing(df, ZERO_FILLED)
 
 
+# After time and description, copies of an id are ordered by the fields that
+# changed copies differ in, so the surviving copy does not depend on input order.
+TIE_BREAK = [
+    "severity", "start_lat", "start_lng", "end_time", "end_lat", "end_lng",
+    "distance_mi", "weather_timestamp",
+]
+
+
+def survivor_order() -> list[Column]:
+    """Sort order of the copies of one id; the first one survives."""
+    return [
+        F.col("start_time").desc_nulls_last(),
+        F.col("description").asc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
+    ]
+
+
 def survivor_rank() -> list[Column]:
-    """Ranking of copies of one id: latest start_time, then lowest description, nulls last."""
+    """``survivor_order`` as ascending struct fields, for aggregate-based ranking."""
     return [
         F.col("start_time").isNull(),
         -F.unix_micros(F.col("start_time")),
         F.col("description").isNull(),
         F.col("description"),
+        *[F.col(c) for c in TIE_BREAK],
     ]
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
-    """Silver step 4: one row per id, chosen by ``survivor_rank`` then the full row."""
-    return quality.keep_first_per_key(df, DEDUP_KEY, survivor_rank())
+    """Silver step 4: one row per id, the first by ``survivor_order``."""
+    return quality.keep_first_per_key(df, DEDUP_KEY, survivor_order())
 
 
 def in_valid_range() -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,29 +85,28 @@ def ascending_rank(fields: Sequence[Column]) -> Column:
 
     Struct comparison is field by field with nulls first, so a field list such as
     ``[ts.isNull(), -unix_micros(ts), text.isNull(), text]`` means: latest time
-    first, then lowest text with nulls last.
+    first, then lowest text with nulls last. Used where a ranking must be an
+    aggregate (streaming state, grouped accounting).
     """
     return F.struct(*[f.alias(f"r{i}") for i, f in enumerate(fields)])
 
 
 def survivor_struct(columns: Sequence[str], rank: Sequence[Column]) -> Column:
-    """``struct(rank, row)``: its minimum per key is the first-ranked row, ties
-    broken by the row itself (field by field, nulls first), so the choice is
-    repeatable."""
+    """``struct(rank, row)``: its minimum per key is the first-ranked row."""
     return F.struct(ascending_rank(rank).alias("rank"), F.struct(*columns).alias("row"))
 
 
-def keep_first_per_key(df: DataFrame, key: str, rank: Sequence[Column]) -> DataFrame:
-    """Keep the row ranked first within each key value (null keys form one group).
+def keep_first_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Keep the row that sorts first by ``order`` within each key (null keys form one group).
 
-    Implemented as ``min(struct(rank, row))`` per key: the minimum is an
-    associative aggregate, so Spark combines it map-side before the shuffle and a
-    key that holds a large share of the table still arrives at its reducer as one
-    row per map task.
+    Planned as ``row_number() = 1``, which Spark turns into a per-partition group
+    limit before the shuffle: every map task forwards at most one row per key, so
+    a key that holds a large share of the table stays cheap. The window keeps
+    column pruning intact: a later projection reads only the columns it and the
+    ranking need. Rows equal on every ``order`` column are interchangeable.
     """
-    columns = df.columns
-    best = df.groupBy(key).agg(F.min(survivor_struct(columns, rank)).alias("best"))
-    return best.select([F.col(f"best.row.{c}").alias(c) for c in columns])
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:

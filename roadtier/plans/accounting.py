@@ -1,9 +1,9 @@
 """Row accounting: where raw records go on their way to Silver, Gold and training.
 
 All stage counts come from one grouped pass: rows are grouped by (passes the
-required-values rule, id), each group keeps its count and its surviving copy
-(the same choice Silver makes), and a single global aggregate over the groups
-yields every stage. The grouping is combined map-side, so a dominant id value
+required-values rule, id), each group keeps its count and the fields of its
+surviving copy (ranked as Silver ranks copies), and a single global aggregate
+over the groups yields every stage. The grouping is combined map-side, so a dominant id value
 costs one row per task at the shuffle.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadtier.functions import features as fx
 from roadtier.operators import incidents, quality
 from roadtier.sources.schema import BRONZE_COLUMNS, GOLD_COLUMNS, RECORD_FIELDS
 
@@ -25,19 +26,25 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
 
+# What the later stages read from a surviving copy: its range-checked fields,
+# the model inputs and the id that decides the split. Text columns stay unread.
+_SURVIVOR_FIELDS = [
+    "id", "severity", "start_time", "start_lat", "start_lng", "distance_mi",
+    "temperature_f", "humidity_pct", "visibility_mi", "wind_speed_mph",
+    *fx.COUNTED_ROAD_FEATURES,
+]
+
+
 def _groups_with_survivor(bronze: DataFrame) -> DataFrame:
-    """One row per (required-ok, id): its row count ``n`` and surviving copy's columns."""
+    """One row per (required-ok, id): its row count ``n`` and its surviving copy's fields."""
     b = bronze.select(*BRONZE_COLUMNS)
     req = quality.all_present(b, incidents.REQUIRED)
-    prepared = quality.fill_missing(
-        quality.upper_codes(quality.trim_text(b, incidents.TRIMMED_TEXT), incidents.UPPER_CODES),
-        incidents.ZERO_FILLED,
-    ).withColumn("_req", req)
-    packed = quality.survivor_struct(BRONZE_COLUMNS, incidents.survivor_rank())
+    prepared = quality.fill_missing(b, incidents.ZERO_FILLED).withColumn("_req", req)
+    packed = quality.survivor_struct(_SURVIVOR_FIELDS, incidents.survivor_rank())
     groups = prepared.groupBy("_req", "id").agg(
         F.count(F.lit(1)).alias("n"), F.min(packed).alias("best")
     )
-    rows = groups.select("_req", "n", *[F.col(f"best.row.{c}").alias(c) for c in BRONZE_COLUMNS])
+    rows = groups.select("_req", "n", *[F.col(f"best.row.{c}").alias(c) for c in _SURVIVOR_FIELDS])
     return rows.withColumns(incidents.gold_features(rows))
 
 
