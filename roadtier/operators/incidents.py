@@ -8,7 +8,8 @@ Silver applies six steps in a fixed order, and the order is part of the meaning:
 3. fill null/NaN weather measures with 0.0 (wind chill and distance keep their nulls);
 4. keep one row per id: latest ``start_time``, then lowest ``description`` (nulls
    last), then the lowest severity, coordinates, end time, distance and weather
-   time, so the choice does not depend on input order;
+   time, then the lowest remaining columns, so the choice never depends on input
+   order;
 5. keep severity 1..4 and start coordinates within the globe, bounds inclusive;
 6. flag ``temp_valid`` for temperatures in [-50, 150] after the fill.
 
@@ -37,6 +38,9 @@ ZERO_FILLED = {
 VALID_RANGES = {"severity": (1, 4), "start_lat": (-90.0, 90.0), "start_lng": (-180.0, 180.0)}
 TEMPERATURE_RANGE = (-50.0, 150.0)
 DEDUP_KEY = "id"
+# Changes whenever a rule above changes, so stored Silver tiers built under older
+# rules are never reused.
+RULES_VERSION = "silver-rules-2"
 
 # Repeatable 80/20 split keyed on the record id.
 SPLIT_SALT = "42:"
@@ -70,11 +74,18 @@ TIE_BREAK = [
 
 
 def survivor_order() -> list[Column]:
-    """Sort order of the copies of one id; the first one survives."""
+    """Sort order of the copies of one id; the first one survives.
+
+    After the ranking fields every remaining column breaks ties (ascending, nulls
+    first), so copies that differ anywhere are chosen the same way every run.
+    """
+    ranked = {"start_time", "description", *TIE_BREAK}
+    rest = [c for c in BRONZE_COLUMNS if c not in ranked]
     return [
         F.col("start_time").desc_nulls_last(),
         F.col("description").asc_nulls_last(),
         *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
+        *[F.col(c).asc_nulls_first() for c in rest],
     ]
 
 

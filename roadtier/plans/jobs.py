@@ -9,6 +9,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from roadtier import session
 from roadtier.operators import incidents, layout, lookup
 from roadtier.plans import accounting, feed_reports, reports, tiers
 from roadtier.sources import feed, tables
-from roadtier.sources.schema import GOLD_COLUMNS, RECORD_COLUMNS, SILVER_COLUMNS
+from roadtier.sources.schema import GOLD_COLUMNS, RECORD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
 
 # ---------------------------------------------------------------- inputs
@@ -28,7 +30,23 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents.silver_from_records(records(spark, data_dir))
+    """Silver rows of this input, read from its stored tier.
+
+    The tier is built once per input (files, sizes, modification times) and rule
+    version, in the shared folder, and then read by every report: readers prune
+    columns at the scan and repeat no deduplication. A tier counts only once its
+    write has committed; an unfinished attempt is ignored, never deleted.
+    """
+    raw = records(spark, data_dir)
+    key = session.fingerprint(spark, raw.inputFiles(), incidents.RULES_VERSION)
+    root = session.stable_folder(spark, "tiers", key)
+    done = session.completed_folders(spark, f"{root}/silver-*")
+    if done:
+        path = done[0]
+    else:
+        path = f"{root}/silver-{uuid.uuid4().hex[:12]}"
+        tiers.refine_to_silver(incidents.as_bronze(raw), path)
+    return tables.read_tier(spark, path, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:

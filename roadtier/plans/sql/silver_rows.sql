@@ -1,16 +1,25 @@
 -- Silver rows of accident_reports: trim and upper-case, require key values,
 -- zero-fill weather, keep one row per id (latest start_time, lowest description
 -- with nulls last, then the lowest severity, coordinates, end time, distance and
--- weather time), then range-check and flag temperature.
+-- weather time, then the lowest remaining columns), then range-check and flag
+-- temperature.
 SELECT id, severity, start_time, end_time, start_lat, start_lng, end_lat, end_lng, distance_mi, description, street, city, county, state, zipcode, country, timezone, airport_code, weather_timestamp, temperature_f, wind_chill_f, humidity_pct, pressure_in, visibility_mi, wind_direction, wind_speed_mph, precipitation_in, weather_condition, amenity, bump, crossing, give_way, junction, no_exit, railway, roundabout, station, stop, traffic_calming, traffic_signal, turning_loop, sunrise_sunset, civil_twilight, nautical_twilight, astronomical_twilight, year, month,
        coalesce(temperature_f BETWEEN -50 AND 150, false) AS temp_valid
 FROM (
   SELECT *, row_number() OVER (
            PARTITION BY id
-           ORDER BY start_time DESC, description ASC NULLS LAST, severity ASC NULLS FIRST,
-                    start_lat ASC NULLS FIRST, start_lng ASC NULLS FIRST, end_time ASC NULLS FIRST,
-                    end_lat ASC NULLS FIRST, end_lng ASC NULLS FIRST, distance_mi ASC NULLS FIRST,
-                    weather_timestamp ASC NULLS FIRST) AS rn
+           ORDER BY start_time DESC, description ASC NULLS LAST,
+                    severity ASC NULLS FIRST, start_lat ASC NULLS FIRST, start_lng ASC NULLS FIRST, end_time ASC NULLS FIRST,
+                    end_lat ASC NULLS FIRST, end_lng ASC NULLS FIRST, distance_mi ASC NULLS FIRST, weather_timestamp ASC NULLS FIRST,
+                    id ASC NULLS FIRST, street ASC NULLS FIRST, city ASC NULLS FIRST, county ASC NULLS FIRST,
+                    state ASC NULLS FIRST, zipcode ASC NULLS FIRST, country ASC NULLS FIRST, timezone ASC NULLS FIRST,
+                    airport_code ASC NULLS FIRST, temperature_f ASC NULLS FIRST, wind_chill_f ASC NULLS FIRST, humidity_pct ASC NULLS FIRST,
+                    pressure_in ASC NULLS FIRST, visibility_mi ASC NULLS FIRST, wind_direction ASC NULLS FIRST, wind_speed_mph ASC NULLS FIRST,
+                    precipitation_in ASC NULLS FIRST, weather_condition ASC NULLS FIRST, amenity ASC NULLS FIRST, bump ASC NULLS FIRST,
+                    crossing ASC NULLS FIRST, give_way ASC NULLS FIRST, junction ASC NULLS FIRST, no_exit ASC NULLS FIRST,
+                    railway ASC NULLS FIRST, roundabout ASC NULLS FIRST, station ASC NULLS FIRST, stop ASC NULLS FIRST,
+                    traffic_calming ASC NULLS FIRST, traffic_signal ASC NULLS FIRST, turning_loop ASC NULLS FIRST, sunrise_sunset ASC NULLS FIRST,
+                    civil_twilight ASC NULLS FIRST, nautical_twilight ASC NULLS FIRST, astronomical_twilight ASC NULLS FIRST, year ASC NULLS FIRST, month ASC NULLS FIRST) AS rn
   FROM (
     SELECT id,
            severity,

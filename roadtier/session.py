@@ -8,6 +8,7 @@ tiers or models place them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,3 +65,27 @@ def modified_at(spark: SparkSession, path: str) -> int:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """A short digest of files' paths, sizes and modification times (plus ``salt``)."""
+    parts = [salt]
+    for path in sorted(paths):
+        hpath, fs = _fs(spark, path)
+        status = fs.getFileStatus(hpath)
+        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose Spark write finished (they hold ``_SUCCESS``)."""
+    hpath, fs = _fs(spark, f"{pattern}/_SUCCESS")
+    found = fs.globStatus(hpath) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)
+

@@ -1,22 +1,26 @@
-"""Every report with reference SQL returns exactly what that SQL returns (sf0.01)."""
+"""Every report with reference SQL returns exactly what that SQL returns (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from roadtier.plans import jobs, models, reference_sql
 from tests.compare import duck, rows_equal
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    path = os.path.join(data_root, request.param)
+    return path, duck(path)
 
 
 @pytest.mark.parametrize("name", reference_sql.available())
-def test_report_matches_reference(spark, sf001, con, name):
+def test_report_matches_reference(spark, dataset, name):
+    path, con = dataset
     job = getattr(jobs, name, None) or getattr(models, name)
-    df = job(spark, sf001)
+    df = job(spark, path)
     expected = con.execute(reference_sql.reference_sql(name)).fetchall()
     cols = [d[0] for d in con.description]
     assert df.columns == cols
