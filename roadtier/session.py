@@ -21,14 +21,19 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names, or an error if it names none."""
+    """The shared checkpoint folder the session names.
+
+    When the session names none, a folder below the SQL warehouse (the place the
+    deployment already keeps shared tables) is named as the checkpoint folder, so
+    later calls agree on it.
+    """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tiers need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/roadtier-checkpoints")
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
