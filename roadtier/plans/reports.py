@@ -239,7 +239,9 @@ def street_incident_bursts(silver: DataFrame, gap_minutes: int = 30) -> DataFram
     rows = silver.where(
         F.col("state").isNotNull() & F.col("city").isNotNull() & F.col("street").isNotNull()
     ).select(*keys, "start_time", "severity")
-    runs = sequences.gap_runs(rows, keys, "start_time", gap_minutes * 60)
+    # Hourly buckets: a street holding a large share of all rows still splits into
+    # one window task per street-hour; the per-bucket summary stays small.
+    runs = sequences.gap_runs(rows, keys, "start_time", gap_minutes * 60, bucket_seconds=3600)
     bursts = runs.groupBy(*keys, "run_no").agg(
         F.min("start_time").alias("burst_start"),
         F.max("start_time").alias("burst_end"),
