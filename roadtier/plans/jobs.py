@@ -311,15 +311,8 @@ def tier_file_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = session.run_folder(spark, "sizing")
     bronze = incidents.as_bronze(records(spark, data_dir))
-    (
-        layout.cluster_by_keys(bronze, tables.TIER_PARTITIONS)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", layout.BRONZE_ROWS_PER_FILE)
-        .partitionBy(*tables.TIER_PARTITIONS)
-        .parquet(f"{run}/bronze")
-    )
-    tiers.build_gold(incidents.silver_from_records(records(spark, data_dir)), f"{run}/gold",
-                     rows_per_file=layout.GOLD_ROWS_PER_FILE)
+    tables.write_partitioned_tier(bronze, f"{run}/bronze", rows_per_file=layout.BRONZE_ROWS_PER_FILE)
+    tiers.build_gold(silver(spark, data_dir), f"{run}/gold", rows_per_file=layout.GOLD_ROWS_PER_FILE)
 
     def per_file(tier: str) -> DataFrame:
         df = spark.read.parquet(f"{run}/{tier}")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadtier.operators import incidents, layout
+from roadtier.operators import incidents
 from roadtier.sources import feed, tables
 from roadtier.sources.schema import BRONZE_COLUMNS, GOLD_COLUMNS
 
@@ -44,11 +44,7 @@ def write_bronze(
     records = feed.read_landing_records(spark, landing_dir, csv_only=True)
     obs = Observation("bronze")
     bronze = incidents.as_bronze(records).observe(obs, _count("loaded"))
-    writer_df = layout.cluster_by_keys(bronze, tables.TIER_PARTITIONS)
-    writer = writer_df.write.mode("overwrite").partitionBy(*tables.TIER_PARTITIONS)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(bronze_dir)
+    tables.write_partitioned_tier(bronze, bronze_dir, rows_per_file=rows_per_file)
     report = TierReport("bronze", bronze_dir, dict(obs.get), len(BRONZE_COLUMNS))
     log.info("bronze loaded %s rows into %s", report.counts.get("loaded"), bronze_dir)
     return report
@@ -81,10 +77,7 @@ def build_gold(silver: DataFrame, gold_dir: str, rows_per_file: int | None = Non
     """Derive Gold features from Silver rows and replace the flat Gold tier."""
     obs = Observation("gold")
     gold = incidents.to_gold(silver).observe(obs, _count("rows"))
-    writer = layout.size_by_bytes(gold).write.mode("overwrite")
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(gold_dir)
+    tables.write_flat_tier(gold, gold_dir, rows_per_file)
     counts = dict(obs.get)
     log.info("gold wrote %s rows, %d columns", counts.get("rows"), len(GOLD_COLUMNS))
     return TierReport("gold", gold_dir, counts, len(GOLD_COLUMNS))

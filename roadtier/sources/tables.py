@@ -31,7 +31,9 @@ def read_tier(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
-def write_partitioned_tier(df: DataFrame, path: str, keys: list[str] | None = None) -> None:
+def write_partitioned_tier(
+    df: DataFrame, path: str, keys: list[str] | None = None, rows_per_file: int | None = None
+) -> None:
     """Replace a tier with Parquet partitioned by ``keys`` (default year, month).
 
     Rows are first rebalanced on the partition keys so that each task writes few
@@ -39,9 +41,18 @@ def write_partitioned_tier(df: DataFrame, path: str, keys: list[str] | None = No
     absent from the new data disappear because the write replaces the folder.
     """
     keys = keys or TIER_PARTITIONS
-    layout.cluster_by_keys(df, keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
+    writer = layout.cluster_by_keys(df, keys).write.mode("overwrite").partitionBy(*keys)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)
 
 
-def write_flat_tier(df: DataFrame, path: str) -> None:
-    """Replace a tier with unpartitioned Parquet, files sized by adaptive execution."""
-    layout.size_by_bytes(df).write.mode("overwrite").parquet(path)
+def write_flat_tier(df: DataFrame, path: str, rows_per_file: int | None = None) -> None:
+    """Replace a tier with unpartitioned Parquet, files sized by adaptive execution.
+
+    ``rows_per_file`` additionally caps the rows written to any one file.
+    """
+    writer = layout.size_by_bytes(df).write.mode("overwrite")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)

@@ -126,6 +126,7 @@ def test_header_mismatch_flags_swapped_names(spark):
     from roadtier.sources import feed
     from roadtier.sources.schema import FEED_HEADER
 
+    # Made-up landing lines: a clean header, a header with two names swapped, one data line.
     swapped = FEED_HEADER.replace("Start_Lat,Start_Lng", "Start_Lng,Start_Lat")
     lines = spark.createDataFrame(
         [("a.csv", 1, FEED_HEADER + "\r"), ("b.csv", 1, swapped), ("b.csv", 2, "x")],

@@ -74,6 +74,7 @@ def test_temperature_flag(spark):
 
 
 def _record(**values):
+    """A record with the given fields and nulls elsewhere; these records are made up for the test."""
     base = {c: None for c in RECORD_COLUMNS}
     base.update(values)
     return tuple(base[c] for c in RECORD_COLUMNS)
