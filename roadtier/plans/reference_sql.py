@@ -31,12 +31,17 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full statement for one report, shared row sets included."""
+    return compose(_read(name))
+
+
+def compose(statement: str) -> str:
+    """Prepend the shared row sets (silver, gold, training) to a statement over them."""
     ctes = [
         f"silver AS ({_strip_comments(_read('silver_rows'))})",
         f"gold AS ({_strip_comments(_read('gold_rows'))})",
         f"training AS ({TRAINING_ROWS})",
     ]
-    body = _strip_comments(_read(name))
+    body = _strip_comments(statement)
     if body[:4].upper() == "WITH":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
