@@ -12,7 +12,8 @@ of range disappears, as in batch Silver.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ STREAM_BRONZE_SCHEMA = T.StructType(
 )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a stateful query with ``n`` state partitions, leaving the session as it was.
+
+    A stateful query keeps the shuffle-partition count it started with for the life
+    of its checkpoint, and it runs on its own copy of the session, so the setting
+    only needs to hold while the query starts.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def bronze_source(spark: SparkSession, bronze_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream Bronze rows as a stream (committed files only, via the sink's log)."""
     reader = spark.readStream.schema(STREAM_BRONZE_SCHEMA)
@@ -87,6 +108,7 @@ def start_silver_stream(
     until_drained: bool = True,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Run Silver's deduplication continuously; each batch's changed ids go to the changelog.
 
@@ -105,7 +127,8 @@ def start_silver_stream(
         .foreachBatch(changelog_writer(changelog_dir, stamp))
     )
     writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_stream_silver(spark: SparkSession, changelog_dir: str) -> DataFrame:
@@ -121,6 +144,7 @@ def start_month_counts(
     checkpoint_dir: str,
     until_drained: bool = True,
     files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running accident counts per (year, month, severity), late rows included."""
     counts = (
@@ -134,7 +158,8 @@ def start_month_counts(
         .foreachBatch(changelog_writer(changelog_dir))
     )
     writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_month_counts(spark: SparkSession, changelog_dir: str) -> DataFrame:

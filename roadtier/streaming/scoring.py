@@ -36,10 +36,11 @@ def start_scoring_stream(
     checkpoint_dir: str,
     model: PipelineModel,
     files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     return refine.start_silver_stream(
         spark, bronze_dir, changelog_dir, checkpoint_dir,
-        transform=scorer(model), files_per_trigger=files_per_trigger,
+        transform=scorer(model), files_per_trigger=files_per_trigger, partitions=partitions,
     )
 
 
