@@ -32,13 +32,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of this input, read from its stored tier.
 
-    The tier is built once per input (files, sizes, modification times) and rule
-    version, in the shared folder, and then read by every report: readers prune
+    The tier is built once per input (files, sizes, modification times) and per
+    version of the rule code, in the shared folder, and then read by every report: readers prune
     columns at the scan and repeat no deduplication. A tier counts only once its
     write has committed; an unfinished attempt is ignored, never deleted.
     """
     raw = records(spark, data_dir)
-    key = session.fingerprint(spark, raw.inputFiles(), incidents.RULES_VERSION)
+    key = session.fingerprint(spark, raw.inputFiles(), incidents.rules_digest())
     root = session.stable_folder(spark, "tiers", key)
     done = session.completed_folders(spark, f"{root}/silver-*")
     if done:
