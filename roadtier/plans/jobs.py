@@ -206,6 +206,10 @@ def approx_top_weather_conditions(spark: SparkSession, data_dir: str) -> DataFra
     return reports.approx_top_weather_conditions(silver(spark, data_dir))
 
 
+def temperature_validity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.temperature_validity_by_state(silver(spark, data_dir))
+
+
 def lat_lng_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lat_lng_key(silver(spark, data_dir))
 

@@ -379,3 +379,14 @@ def lat_lng_key(silver: DataFrame) -> DataFrame:
 
 def distance_moved(silver: DataFrame) -> DataFrame:
     return silver.select("id", fx.distance_moved().alias("distance_moved"))
+
+
+def temperature_validity_by_state(silver: DataFrame) -> DataFrame:
+    """Per state, rows whose temperature (after Silver's zero fill) is outside the
+    plausible range, i.e. ``temp_valid`` is false, and their share."""
+    invalid = (~F.col("temp_valid")).cast("int")
+    return (
+        silver.groupBy("state")
+        .agg(_count().alias("accidents"), F.sum(invalid).cast("bigint").alias("invalid_temperature"))
+        .withColumn("invalid_share", _share(F.col("invalid_temperature"), F.col("accidents")))
+    )
