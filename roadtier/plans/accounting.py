@@ -132,15 +132,31 @@ def null_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON form: equal rows (null = null, NaN = NaN, -0.0 = 0.0)
+    get equal digests, different rows different ones."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)  # folds -0.0 into 0.0, as grouping does
+        cols.append(c.alias(field.name))
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def duplicate_ids(records: DataFrame) -> DataFrame:
     """Ids delivered more than once: copies, and distinct versions over all columns.
 
-    Grouping on the whole row treats null as equal to null and NaN as equal to NaN.
-    The first level spreads an id's versions by their full content, so even an id
-    holding a large share of the rows is split across tasks.
+    Each row is first reduced to (id, digest of the whole row), so the shuffle
+    carries two short strings instead of 45 columns; exact repeats combine map-side,
+    and an id holding a large share of the rows is spread over tasks by its digests.
     """
-    cols = records.columns
-    versions = records.where(F.col("id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    versions = (
+        records.where(F.col("id").isNotNull())
+        .select("id", row_digest(records).alias("_digest"))
+        .groupBy("id", "_digest")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return (
         versions.groupBy("id")
         .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions"))

@@ -208,3 +208,14 @@ def test_split_is_keyed_and_stable(spark):
     a = {r.id: r.split for r in incidents.assign_split(df).collect()}
     b = {r.id: r.split for r in incidents.assign_split(df.repartition(3)).collect()}
     assert a == b
+
+
+def test_row_digest_equality_rules(spark):
+    from roadtier.plans import accounting
+
+    rows = [("a", None, float("nan"), -0.0), ("a", None, float("nan"), 0.0),
+            (None, "a", float("nan"), 0.0), ("a", "", float("nan"), 0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double, w double")
+    d = [r.d for r in df.select(accounting.row_digest(df).alias("d")).collect()]
+    assert d[0] == d[1]
+    assert len({d[1], d[2], d[3]}) == 3
