@@ -33,9 +33,10 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of this input, read from its stored tier.
 
     The tier is built once per input (files, sizes, modification times) and per
-    version of the rule code, in the shared folder, and then read by every report: readers prune
-    columns at the scan and repeat no deduplication. A tier counts only once its
-    write has committed; an unfinished attempt is ignored, never deleted.
+    version of the rule code, in the shared folder, and then read by every report:
+    readers prune columns at the scan and repeat no deduplication. A tier counts
+    only once its write has committed; an unfinished attempt is ignored, never
+    deleted.
     """
     raw = records(spark, data_dir)
     key = session.fingerprint(spark, raw.inputFiles(), incidents.rules_digest())
@@ -73,7 +74,7 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = incidents.as_bronze(records(spark, data_dir))
     out = session.run_folder(spark, "silver")
     tiers.refine_to_silver(bronze, out)
-    return tables.read_tier(spark, out).select(*SILVER_COLUMNS)
+    return tables.read_tier(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def gold_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:

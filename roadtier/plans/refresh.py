@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtier import session
 from roadtier.plans import models, tiers
 from roadtier.sources import tables
-from roadtier.sources.schema import GOLD_COLUMNS
+from roadtier.sources.schema import BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA
 
 
 def refresh_all(
@@ -25,8 +25,8 @@ def refresh_all(
     session.pin_utc(spark)
     bronze_dir, silver_dir, gold_dir = (f"{tier_root}/{t}" for t in ("bronze", "silver", "gold"))
     tiers.write_bronze(spark, landing_dir, bronze_dir)
-    tiers.refine_to_silver(tables.read_tier(spark, bronze_dir), silver_dir)
-    tiers.build_gold(tables.read_tier(spark, silver_dir), gold_dir)
+    tiers.refine_to_silver(tables.read_tier(spark, bronze_dir, BRONZE_SCHEMA), silver_dir)
+    tiers.build_gold(tables.read_tier(spark, silver_dir, SILVER_SCHEMA), gold_dir)
     gold = spark.read.parquet(gold_dir).select(*GOLD_COLUMNS)
     if retrain:
         models.fit_and_save(gold, model_dir or f"{tier_root}/models/severity_model")

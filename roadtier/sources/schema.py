@@ -68,11 +68,14 @@ BRONZE_COLUMNS = RECORD_COLUMNS + CALENDAR_COLUMNS
 STREAM_LINEAGE_COLUMNS = ["ingestion_timestamp", "source_file"]
 STREAM_BRONZE_COLUMNS = RECORD_COLUMNS + STREAM_LINEAGE_COLUMNS + CALENDAR_COLUMNS
 SILVER_COLUMNS = BRONZE_COLUMNS + ["temp_valid", "silver_processed_at"]
-SILVER_SCHEMA = T.StructType(
+# Tier schemas, so that even an empty partitioned tier reads back with its columns.
+BRONZE_SCHEMA = T.StructType(
     list(RECORD_SCHEMA.fields)
+    + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+)
+SILVER_SCHEMA = T.StructType(
+    list(BRONZE_SCHEMA.fields)
     + [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
         T.StructField("temp_valid", T.BooleanType()),
         T.StructField("silver_processed_at", T.TimestampType()),
     ]

@@ -122,3 +122,12 @@ def test_overwrite_replaces_months(spark, tmp_path):
     nulls = spark.createDataFrame([("A-x", None)], "id string, start_time timestamp").transform(incidents.with_calendar)
     tables.write_partitioned_tier(nulls, path)
     assert tables.read_tier(spark, path).where(F.col("month").isNull()).count() == 1
+
+
+def test_empty_tier_reads_back_with_schema(spark, tmp_path):
+    from roadtier.sources.schema import BRONZE_SCHEMA
+
+    path = os.path.join(str(tmp_path), "empty")
+    tables.write_partitioned_tier(spark.createDataFrame([], BRONZE_SCHEMA), path)
+    back = tables.read_tier(spark, path, BRONZE_SCHEMA)
+    assert back.count() == 0 and back.schema == BRONZE_SCHEMA
