@@ -32,6 +32,8 @@ from roadtier.sources.schema import (
     BRONZE_COLUMNS, GOLD_COLUMNS, MODEL_INPUTS, RECORD_COLUMNS, SILVER_COLUMNS,
 )
 
+# The values of the Silver rules, in step order: text trimmed, codes upper-cased,
+# required fields, weather measures zero-filled, valid ranges, plausible temperature.
 TRIMMED_TEXT = ["city", "state", "county", "street", "country", "timezone"]
 UPPER_CODES = ["state", "country"]
 REQUIRED = ["id", "severity", "start_time", "start_lat", "start_lng"]
