@@ -51,12 +51,13 @@ def start_bronze_stream(
     checkpoint_dir: str,
     until_drained: bool = False,
     files_per_trigger: int = 1,
+    interval: str = TRIGGER_INTERVAL,
 ) -> StreamingQuery:
     """Start appending landing files to stream Bronze, partitioned by year and month.
 
     With ``until_drained`` the query takes every file present and stops;
-    otherwise it runs a micro-batch every 30 seconds until stopped. Returns the
-    running query handle.
+    otherwise it runs a micro-batch every ``interval`` (30 seconds) until stopped.
+    Returns the running query handle.
     """
     stream = landing_stream(spark, landing_dir, files_per_trigger)
     writer = (
@@ -65,7 +66,7 @@ def start_bronze_stream(
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("year", "month")
     )
-    writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime=TRIGGER_INTERVAL)
+    writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime=interval)
     return writer.start(bronze_dir)
 
 
