@@ -28,6 +28,7 @@ def _share(num: F.Column, den: F.Column) -> F.Column:
 
 
 def severity_by_state_month(silver: DataFrame) -> DataFrame:
+    """Accidents per (state, year, month, severity); null state is its own group."""
     return (
         silver.groupBy("state", "year", "month", "severity")
         .agg(_count().alias("accidents"))
@@ -35,6 +36,7 @@ def severity_by_state_month(silver: DataFrame) -> DataFrame:
 
 
 def severe_share_by_state(silver: DataFrame) -> DataFrame:
+    """Per state: accidents, severe ones (severity 3 or 4) and their share."""
     return (
         silver.groupBy("state")
         .agg(_count().alias("accidents"), _severe_count().alias("severe"))
@@ -43,6 +45,7 @@ def severe_share_by_state(silver: DataFrame) -> DataFrame:
 
 
 def hour_weekday_profile(gold: DataFrame) -> DataFrame:
+    """Accidents and mean severity per (weekday 1 = Sunday, hour) of Gold rows."""
     return (
         gold.groupBy("day_of_week", "hour_of_day")
         .agg(_count().alias("accidents"), F.avg(F.col("severity").cast("double")).alias("mean_severity"))
@@ -50,6 +53,7 @@ def hour_weekday_profile(gold: DataFrame) -> DataFrame:
 
 
 def rush_hour_share_by_state(gold: DataFrame) -> DataFrame:
+    """Per state: accidents, those starting in rush hours, and their share."""
     return (
         gold.groupBy("state")
         .agg(_count().alias("accidents"), F.sum("is_rush_hour").cast("bigint").alias("rush_hour_accidents"))
@@ -58,6 +62,8 @@ def rush_hour_share_by_state(gold: DataFrame) -> DataFrame:
 
 
 def weather_condition_severity(silver: DataFrame) -> DataFrame:
+    """Per normalised weather condition (trimmed, lower case): accidents, mean severity,
+    severe share."""
     return (
         silver.withColumn("condition", fx.normalised_condition())
         .groupBy("condition")
@@ -72,6 +78,7 @@ def weather_condition_severity(silver: DataFrame) -> DataFrame:
 
 
 def weather_flag_rates_by_month(gold: DataFrame) -> DataFrame:
+    """Per (year, month): accidents and the rates of the three weather flags."""
     return gold.groupBy("year", "month").agg(
         _count().alias("accidents"),
         F.avg(F.col("extreme_temp").cast("double")).alias("extreme_temp_rate"),
@@ -81,6 +88,7 @@ def weather_flag_rates_by_month(gold: DataFrame) -> DataFrame:
 
 
 def infrastructure_severity(gold: DataFrame) -> DataFrame:
+    """Per number of nearby road features: accidents, mean severity, mean affected distance."""
     d = F.col("distance_mi")
     valid_d = F.when(d.isNotNull() & ~F.isnan(d), d)
     return gold.groupBy("infrastructure_count").agg(
@@ -101,6 +109,7 @@ def _ranked_top(df: DataFrame, order: list[F.Column], k: int) -> DataFrame:
 
 
 def hotspot_grid_top(silver: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` tenth-of-a-degree cells with the most accidents, ranked without gaps."""
     cells = (
         silver.select(
             F.floor(F.col("start_lat") * 10.0).cast("bigint").alias("lat_cell"),
@@ -115,6 +124,7 @@ def hotspot_grid_top(silver: DataFrame, k: int = 100) -> DataFrame:
 
 
 def top_cities(silver: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` (state, city) pairs with the most accidents, ties broken by state then city."""
     cities = (
         silver.where(F.col("city").isNotNull() & F.col("state").isNotNull())
         .groupBy("state", "city")
@@ -125,6 +135,7 @@ def top_cities(silver: DataFrame, k: int = 20) -> DataFrame:
 
 
 def city_top_streets(silver: DataFrame, k: int = 3) -> DataFrame:
+    """Each city's ``k`` streets with the most accidents, ties broken by street name."""
     keys = ["state", "city", "street"]
     streets = (
         silver.where(F.col("state").isNotNull() & F.col("city").isNotNull() & F.col("street").isNotNull())
@@ -140,6 +151,7 @@ def city_top_streets(silver: DataFrame, k: int = 3) -> DataFrame:
 
 
 def monthly_trend_yoy(silver: DataFrame) -> DataFrame:
+    """Monthly accidents with the same month a year earlier and the relative change."""
     monthly = silver.groupBy("year", "month").agg(_count().alias("accidents"))
     prev = monthly.select(
         (F.col("year") + 1).cast("int").alias("year"), "month",
@@ -154,6 +166,7 @@ def monthly_trend_yoy(silver: DataFrame) -> DataFrame:
 
 
 def rolling_7day_state_counts(silver: DataFrame, days: int = 7) -> DataFrame:
+    """Per (state, day with accidents): that day's count and the seven-day count ending that day."""
     daily = (
         silver.withColumn("day", F.to_date("start_time"))
         .groupBy("state", "day")
@@ -165,6 +178,8 @@ def rolling_7day_state_counts(silver: DataFrame, days: int = 7) -> DataFrame:
 
 
 def duration_by_severity(silver: DataFrame) -> DataFrame:
+    """Per severity: accidents, missing end times, negative durations, mean and max valid
+    duration."""
     dur = fx.minutes_between("end_time", "start_time")
     ok = F.when(dur >= 0, dur)
     return silver.groupBy("severity").agg(
@@ -178,6 +193,8 @@ def duration_by_severity(silver: DataFrame) -> DataFrame:
 
 
 def unmatched_stations(silver: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station codes used by accidents that the station lookup does not list, with first
+    and last use."""
     codes = stations.select("airport_code").where(F.col("airport_code").isNotNull())
     used = silver.where(F.col("airport_code").isNotNull())
     # Aggregate before the anti join: the join then sees one row per code.
@@ -190,6 +207,8 @@ def unmatched_stations(silver: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def unknown_state_codes(silver: DataFrame, states: DataFrame) -> DataFrame:
+    """State values (null included) that the state lookup does not list, with their
+    accident counts."""
     per_state = silver.groupBy("state").agg(_count().alias("accidents"))
     listed = states.select("state").where(F.col("state").isNotNull())
     # A null state matches nothing, so the anti join keeps it as its own row.
@@ -197,12 +216,14 @@ def unknown_state_codes(silver: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def severity_distribution(silver: DataFrame) -> DataFrame:
+    """Accidents and share per severity."""
     per = silver.groupBy("severity").agg(_count().alias("accidents"))
     total = F.sum("accidents").over(Window.partitionBy())
     return per.withColumn("share", _share(F.col("accidents"), total))
 
 
 def state_month_pivot(silver: DataFrame) -> DataFrame:
+    """One row per (state, year) with a count column per month, zero when empty."""
     months = list(range(1, 13))
     wide = (
         silver.groupBy("state", "year")
@@ -216,6 +237,7 @@ def state_month_pivot(silver: DataFrame) -> DataFrame:
 
 
 def daylight_severity(silver: DataFrame) -> DataFrame:
+    """Accidents and severe share by day or night (sunrise_sunset)."""
     return (
         silver.groupBy("sunrise_sunset")
         .agg(_count().alias("accidents"), _severe_count().alias("_severe"))
@@ -225,6 +247,7 @@ def daylight_severity(silver: DataFrame) -> DataFrame:
 
 
 def county_rank_in_state(silver: DataFrame) -> DataFrame:
+    """Counties ranked by accidents within their state (dense rank)."""
     counties = (
         silver.where(F.col("state").isNotNull() & F.col("county").isNotNull())
         .groupBy("state", "county")
@@ -235,6 +258,7 @@ def county_rank_in_state(silver: DataFrame) -> DataFrame:
 
 
 def street_incident_bursts(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of two or more accidents on one street, each within ``gap_minutes`` of the previous."""
     keys = ["state", "city", "street"]
     rows = silver.where(
         F.col("state").isNotNull() & F.col("city").isNotNull() & F.col("street").isNotNull()
@@ -256,8 +280,8 @@ def street_incident_bursts(silver: DataFrame, gap_minutes: int = 30) -> DataFram
 def near_duplicate_reports(silver: DataFrame) -> DataFrame:
     """Pairs of distinct ids with the same severity, minute and 0.001-degree spot.
 
-    An equi-join on the match key emits exactly the matching pairs; the key is
-    salted by nothing because every emitted pair is part of the answer.
+    An equi-join on the match key with ``id_a < id_b`` emits exactly the requested
+    pairs; a large group is spread over tasks by adaptive skew-join handling.
     """
     keyed = silver.select(
         "id", "severity",
@@ -284,6 +308,7 @@ CLOSURE_PATTERN = r"(?i)(closed|closure)"
 
 
 def road_closure_mentions(silver: DataFrame) -> DataFrame:
+    """Per (state, year): accidents and descriptions mentioning a closure, in any letter case."""
     mention = F.coalesce(F.col("description").rlike(CLOSURE_PATTERN), F.lit(False)).cast("int")
     return silver.groupBy("state", "year").agg(
         _count().alias("accidents"), F.sum(mention).cast("bigint").alias("closure_mentions")
@@ -302,12 +327,15 @@ def description_terms(silver: DataFrame) -> DataFrame:
 
 
 def description_top_terms(silver: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` terms found in the most descriptions, ranked without gaps."""
     counts = description_terms(silver).groupBy("term").agg(_count().alias("rows"))
     order = [F.col("rows").desc(), F.col("term").asc()]
     return _ranked_top(counts, order, k).select("rank", "term", "rows")
 
 
 def weather_report_lag(silver: DataFrame) -> DataFrame:
+    """Per weather station: reports, mean and max age of the report in minutes, stale and
+    future ones."""
     lag = fx.minutes_between("start_time", "weather_timestamp")
     rows = silver.where(F.col("weather_timestamp").isNotNull() & F.col("airport_code").isNotNull())
     return rows.withColumn("lag_min", lag).groupBy("airport_code").agg(
@@ -320,6 +348,7 @@ def weather_report_lag(silver: DataFrame) -> DataFrame:
 
 
 def end_before_start_report(silver: DataFrame) -> DataFrame:
+    """Records whose end time precedes their start time, with the gap in minutes."""
     return silver.where(F.col("end_time") < F.col("start_time")).select(
         "id", "state", "start_time", "end_time",
         fx.minutes_between("start_time", "end_time").alias("minutes_before"),
@@ -327,6 +356,7 @@ def end_before_start_report(silver: DataFrame) -> DataFrame:
 
 
 def approx_distinct_cities_by_state(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per state: HyperLogLog estimate of distinct non-null cities (relative error ``rsd``)."""
     return silver.groupBy("state").agg(
         F.approx_count_distinct("city", rsd).cast("bigint").alias("cities_est")
     )
@@ -338,6 +368,7 @@ def _duration_rows(silver: DataFrame) -> DataFrame:
 
 
 def approx_duration_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per severity: valid-duration count and approximate 50th, 90th and 99th percentiles."""
     q = F.percentile_approx("duration_min", [0.5, 0.9, 0.99], accuracy)
     return (
         _duration_rows(silver).groupBy("severity")
@@ -350,6 +381,7 @@ def approx_duration_quantiles(silver: DataFrame, accuracy: int = 10_000) -> Data
 
 
 def approx_distance_median_by_state(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per state: rows with a distance and its approximate median."""
     d = F.col("distance_mi")
     rows = silver.where(d.isNotNull() & ~F.isnan(d))
     return rows.groupBy("state").agg(
@@ -374,10 +406,12 @@ def approx_top_weather_conditions(silver: DataFrame, min_share: float = 0.01) ->
 
 
 def lat_lng_key(silver: DataFrame) -> DataFrame:
+    """Each record's text location key from its start coordinates."""
     return silver.select("id", fx.lat_lng_key().alias("lat_lng"))
 
 
 def distance_moved(silver: DataFrame) -> DataFrame:
+    """Each record's planar start-to-end distance in degrees."""
     return silver.select("id", fx.distance_moved().alias("distance_moved"))
 
 
