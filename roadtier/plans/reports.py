@@ -316,12 +316,21 @@ def road_closure_mentions(silver: DataFrame) -> DataFrame:
 
 
 TERM_SPLIT = r"[^\p{L}\p{Nd}]+"
+# The two letters whose full lower-case mapping differs from the simple one: capital
+# I with dot above (full: i + combining dot) and capital sigma (full: final sigma at a
+# word end). Mapping them first leaves lower() with simple mappings only.
+SIMPLE_LOWER_FROM, SIMPLE_LOWER_TO = "\u0130\u03a3", "i\u03c3"
+
+
+def simple_lower(c: F.Column) -> F.Column:
+    """Lower-case by the Unicode simple case mapping (one character to one)."""
+    return F.lower(F.translate(c, SIMPLE_LOWER_FROM, SIMPLE_LOWER_TO))
 MIN_TERM_CHARS = 3
 
 
 def description_terms(silver: DataFrame) -> DataFrame:
     """One row per (record, distinct term of its description)."""
-    pieces = F.split(F.lower(F.col("description")), TERM_SPLIT)
+    pieces = F.split(simple_lower(F.col("description")), TERM_SPLIT)
     terms = F.array_distinct(F.filter(pieces, lambda t: F.length(t) >= MIN_TERM_CHARS))
     return silver.where(F.col("description").isNotNull()).select(F.explode(terms).alias("term"))
 

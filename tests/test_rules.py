@@ -219,3 +219,12 @@ def test_row_digest_equality_rules(spark):
     d = [r.d for r in df.select(accounting.row_digest(df).alias("d")).collect()]
     assert d[0] == d[1]
     assert len({d[1], d[2], d[3]}) == 3
+
+
+def test_terms_use_simple_case_mapping(spark):
+    from roadtier.plans import reports
+
+    # Made-up descriptions with letters whose full lower-case mapping differs.
+    df = spark.createDataFrame([("İSTANBUL road ΟΔΟΣ x1y2z3",)], "description string")
+    terms = sorted(r.term for r in reports.description_terms(df).collect())
+    assert terms == ["istanbul", "road", "x1y2z3", "οδοσ"]
