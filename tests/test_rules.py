@@ -228,3 +228,22 @@ def test_terms_use_simple_case_mapping(spark):
     df = spark.createDataFrame([("İSTANBUL road ΟΔΟΣ x1y2z3",)], "description string")
     terms = sorted(r.term for r in reports.description_terms(df).collect())
     assert terms == ["istanbul", "road", "x1y2z3", "οδοσ"]
+
+
+def test_double_text_is_shortest_round_trip(spark):
+    from decimal import Decimal
+
+    rng = random.Random(5)
+    values = [rng.randint(-180_000_000, 180_000_000) / 10 ** rng.randint(0, 6) for _ in range(2000)]
+    values += [0.0, -0.0, 1e-4, 5e-7, 12345678.9, 1e7, 90.0, -180.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(fx.plain_double_text(F.col("x")).alias("t")).collect()]
+
+    def shortest(v):
+        text = repr(v)
+        if "e" in text:
+            text = format(Decimal(text), "f")
+            text = text if "." in text else text + ".0"
+        return text
+
+    assert got == [shortest(v) for v in values]
