@@ -247,3 +247,25 @@ def test_double_text_is_shortest_round_trip(spark):
         return text
 
     assert got == [shortest(v) for v in values]
+
+
+def test_sizing_rules(spark):
+    from roadtier.operators import layout
+
+    assert layout.parts_for_rows(50_000, 100_000) == 1
+    assert layout.parts_for_rows(250_000, 100_000) == 2
+    assert layout.parts_for_bytes(131_072 * 3, target_mb=128) == 3
+    df = spark.range(1000)
+    assert layout.size_by_rows(df, 1000, 250).rdd.getNumPartitions() == 4
+    assert layout.size_by_rows(df, 1000, 500, keys=["id"]).rdd.getNumPartitions() == 2
+    kept = layout.cached(df)
+    assert kept.count() == 1000 and kept.is_cached
+    assert not layout.release(kept).is_cached
+
+
+def test_lookup_join_falls_back_to_shuffle_join(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    dim = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "k string, name string")
+    assert not lookup.fits_broadcast(dim, max_rows=2)
+    out = lookup.lookup_join(fact, dim, "k", max_rows=2)
+    assert sorted((r.v, r.name) for r in out.collect()) == [(1, "x"), (1, "y"), (2, None), (3, None)]
