@@ -18,6 +18,8 @@ COUNTED_ROAD_FEATURES = [
 
 RUSH_HOURS = [(7, 9), (16, 19)]  # inclusive hour ranges, weekends included
 WEEKEND_DAYS = [1, 7]  # dayofweek: 1 = Sunday .. 7 = Saturday
+# Weather flag thresholds, all strict: temperature below 32 or above 100 °F,
+# visibility below 2 miles, wind above 30 mph.
 FREEZING_F, HOT_F = 32.0, 100.0
 POOR_VISIBILITY_MI = 2.0
 HEAVY_WIND_MPH = 30.0
