@@ -90,132 +90,186 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row under the first Silver step that removed it, or 'kept'."""
     return accounting.reject_reasons(incidents.as_bronze(records(spark, data_dir)))
 
 
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each stage of the batch chain, plus Gold's column count."""
     return accounting.stage_counts(incidents.as_bronze(records(spark, data_dir)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: null values, NaN values (doubles) and empty strings (text)."""
     return accounting.null_profile(records(spark, data_dir).select(*RECORD_COLUMNS))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered more than once: copies, and distinct versions over all columns."""
     return accounting.duplicate_ids(records(spark, data_dir).select(*RECORD_COLUMNS))
 
 
 # ---------------------------------------------------------------- silver reports
 
 def severity_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per (state, year, month, severity); null state is its own group."""
     return reports.severity_by_state_month(silver(spark, data_dir))
 
 
 def severe_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: accidents, severe ones (severity 3 or 4) and their share."""
     return reports.severe_share_by_state(silver(spark, data_dir))
 
 
 def weather_condition_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised weather condition (trimmed, lower case): accidents, mean severity,
+    severe share.
+    """
     return reports.weather_condition_severity(silver(spark, data_dir))
 
 
 def hotspot_grid_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` tenth-of-a-degree cells with the most accidents, ranked without gaps."""
     return reports.hotspot_grid_top(silver(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` (state, city) pairs with the most accidents, ties broken by state then
+    city.
+    """
     return reports.top_cities(silver(spark, data_dir))
 
 
 def city_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's ``k`` streets with the most accidents, ties broken by street name."""
     return reports.city_top_streets(silver(spark, data_dir))
 
 
 def monthly_trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly accidents with the same month a year earlier and the relative change."""
     return reports.monthly_trend_yoy(silver(spark, data_dir))
 
 
 def rolling_7day_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (state, day with accidents): that day's count and the seven-day count ending
+    that day.
+    """
     return reports.rolling_7day_state_counts(silver(spark, data_dir))
 
 
 def duration_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per severity: accidents, missing end times, negative durations, mean and max valid
+    duration.
+    """
     return reports.duration_by_severity(silver(spark, data_dir))
 
 
 def unmatched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes used by accidents that the station lookup does not list, with first
+    and last use.
+    """
     return reports.unmatched_stations(silver(spark, data_dir), station_lookup(spark, data_dir))
 
 
 def unknown_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State values (null included) that the state lookup does not list, with their
+    accident counts.
+    """
     return reports.unknown_state_codes(silver(spark, data_dir), state_lookup(spark, data_dir))
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and share per severity."""
     return reports.severity_distribution(silver(spark, data_dir))
 
 
 def state_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (state, year) with a count column per month, zero when empty."""
     return reports.state_month_pivot(silver(spark, data_dir))
 
 
 def daylight_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and severe share by day or night (sunrise_sunset)."""
     return reports.daylight_severity(silver(spark, data_dir))
 
 
 def county_rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties ranked by accidents within their state (dense rank)."""
     return reports.county_rank_in_state(silver(spark, data_dir))
 
 
 def street_incident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of two or more accidents on one street, each within ``gap_minutes`` of the
+    previous.
+    """
     return reports.street_incident_bursts(silver(spark, data_dir))
 
 
 def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct ids with the same severity, minute and 0.001-degree spot."""
     return reports.near_duplicate_reports(silver(spark, data_dir))
 
 
 def road_closure_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (state, year): accidents and descriptions mentioning a closure, in any letter
+    case.
+    """
     return reports.road_closure_mentions(silver(spark, data_dir))
 
 
 def description_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` terms found in the most descriptions, ranked without gaps."""
     return reports.description_top_terms(silver(spark, data_dir))
 
 
 def weather_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weather station: reports, mean and max age of the report in minutes, stale and
+    future ones.
+    """
     return reports.weather_report_lag(silver(spark, data_dir))
 
 
 def end_before_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose end time precedes their start time, with the gap in minutes."""
     return reports.end_before_start_report(silver(spark, data_dir))
 
 
 def approx_distinct_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: HyperLogLog estimate of distinct non-null cities (relative error
+    ``rsd``).
+    """
     return reports.approx_distinct_cities_by_state(silver(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per severity: valid-duration count and approximate 50th, 90th and 99th percentiles."""
     return reports.approx_duration_quantiles(silver(spark, data_dir))
 
 
 def approx_distance_median_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: rows with a distance and its approximate median."""
     return reports.approx_distance_median_by_state(silver(spark, data_dir))
 
 
 def approx_top_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions holding at least ``min_share`` of the rows, with their counts."""
     return reports.approx_top_weather_conditions(silver(spark, data_dir))
 
 
 def temperature_validity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, rows whose temperature (after Silver's zero fill) is outside the
+    plausible range, i.e. ``temp_valid`` is false, and their share.
+    """
     return reports.temperature_validity_by_state(silver(spark, data_dir))
 
 
 def lat_lng_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's text location key from its start coordinates."""
     return reports.lat_lng_key(silver(spark, data_dir))
 
 
 def distance_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's planar start-to-end distance in degrees."""
     return reports.distance_moved(silver(spark, data_dir))
 
 
@@ -256,18 +310,24 @@ def region_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gold reports
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and mean severity per (weekday 1 = Sunday, hour) of Gold rows."""
     return reports.hour_weekday_profile(gold(spark, data_dir))
 
 
 def rush_hour_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: accidents, those starting in rush hours, and their share."""
     return reports.rush_hour_share_by_state(gold(spark, data_dir))
 
 
 def weather_flag_rates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (year, month): accidents and the rates of the three weather flags."""
     return reports.weather_flag_rates_by_month(gold(spark, data_dir))
 
 
 def infrastructure_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per number of nearby road features: accidents, mean severity, mean affected
+    distance.
+    """
     return reports.infrastructure_severity(gold(spark, data_dir))
 
 
@@ -286,10 +346,12 @@ def feature_array(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing feed
 
 def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records from a table of landing lines (file_path, line_no, line)."""
     return feed.parse_lines(feed_lines(spark, data_dir))
 
 
 def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose first line is not the expected header (compared exactly)."""
     return feed.header_mismatches(feed_lines(spark, data_dir))
 
 
