@@ -26,3 +26,11 @@ def test_report_matches_reference(spark, dataset, name):
     assert df.columns == cols
     ok, why = rows_equal(df.collect(), expected)
     assert ok, why
+
+
+def test_compose_merges_with_clauses(sf0001):
+    con = duck(sf0001)
+    plain = reference_sql.compose("SELECT count(*) FROM silver")
+    nested = reference_sql.compose("-- a comment\nWITH s AS (SELECT id FROM silver) SELECT count(*) FROM s")
+    assert plain.count("WITH ") >= 1 and ",\ns AS (" in nested
+    assert con.execute(plain).fetchall() == con.execute(nested).fetchall()
