@@ -3,8 +3,9 @@
 The join is exact. Two sets that are similar enough must share a token among the rarest few
 of each (its prefix), so only texts that share prefix tokens are compared:
 
-1. Tokens that occur in one distinct set alone can be shared with nobody. Finding them drops
-   all texts that are too unlike everything else, which is most of a corpus.
+1. Tokens that occur in one distinct set alone can be shared with nobody. Looking at a prefix of
+   each set first, and at whole sets of what is left, drops all texts that are too unlike
+   everything else, which is most of a corpus.
 2. The remaining sets are ordered from rare to common tokens. Sets that share prefix tokens,
    directly or through others, form a block; blocks are cut into tiles of bounded size.
 3. In a tile, each set gets a longer prefix the more candidates its first one would bring,
@@ -27,7 +28,8 @@ from roadtier.llm.components import connected_components
 from roadtier.llm.shingles import mix, shingle_sets
 from roadtier.llm.storage import documents, stored, text_bytes
 
-_TOKENS_PER_FLUSH = 1_500_000
+_TOKENS_PER_FLUSH = 700_000
+_TEXTS_AT_ONCE = 256
 _TEXT_BYTES_PER_PART = 4_000_000
 _TILE = 1500
 _LONGEST_STEP = 8
@@ -39,24 +41,31 @@ def _set_key(tokens: np.ndarray) -> int:
     return int(mix(folded).view(np.int64)[0]) or 1
 
 
-def _texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
+def _text_sets(batch: pa.RecordBatch, column: int, width: int) -> Iterator[np.ndarray]:
+    """The shingle sets of a batch, a few texts at a time."""
+    texts = batch.column(column)
+    for i in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield from shingle_sets([b"" if x is None else x for x in texts.slice(i, _TEXTS_AT_ONCE).cast(pa.binary()).to_pylist()], width)
 
 
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(_texts(batch.column(1)), width)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_key(s) for s in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "node"],
-            )
+            found = [(len(s), _set_key(s)) for s in _text_sets(batch, 1, width)]
+            columns = [batch.column(0), *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node"])
 
     return run
 
 
-def _deal(width: int, parts: int):
-    """Pack the tokens of many texts by hash range.
+def _screen_matches(n: int, percent: int) -> int:
+    """How many tokens of its screened prefix a set of n must share to have a partner at all."""
+    return min(-(-n // 10), -(-n * percent // 100))
+
+
+def _deal(width: int, parts: int, prefix_percent: int | None):
+    """Pack the tokens of many texts by hash range: whole sets, or with ``prefix_percent`` (the
+    similarity asked for) only their first tokens in hash order, as many as the screen needs.
 
     A token that several sets of one flush share is known to be shared: its postings are final
     (part -1), and a single witness (node 0) tells the other tasks. So a phrase that a third of
@@ -70,9 +79,12 @@ def _deal(width: int, parts: int):
         tokens, nodes = tokens[order], nodes[order]
         first = np.concatenate([[True], tokens[1:] != tokens[:-1]])
         alone = first & np.concatenate([first[1:], [True]])
-        part = (tokens >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         sent, senders = tokens[first], np.where(alone, nodes, 0)[first]
-        cuts = np.searchsorted(part[first], np.arange(parts + 1, dtype=np.uint64))
+        # By the low half: prefixes hold the lowest hashes.
+        part = (sent & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)
+        order = np.argsort(part, kind="stable")
+        sent, senders = sent[order], senders[order]
+        cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
         rows = [(p, sent[i:j].tobytes(), senders[i:j].tobytes()) for p, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
         if not alone.all():
             rows.append((-1, tokens[~alone].tobytes(), nodes[~alone].tobytes()))
@@ -84,15 +96,16 @@ def _deal(width: int, parts: int):
         held: dict[int, np.ndarray] = {}
         size = 0
         for batch in batches:
-            texts = _texts(batch.column(0))
-            for i in range(0, len(texts), 256):
-                for tokens in shingle_sets(texts[i : i + 256], width):
-                    if len(tokens) and (node := _set_key(tokens)) not in held:
-                        held[node] = tokens
-                        size += len(tokens)
-                if size >= _TOKENS_PER_FLUSH:
-                    yield pack(held)
-                    held, size = {}, 0
+            for tokens in _text_sets(batch, 0, width):
+                if len(tokens) and (node := _set_key(tokens)) not in held:
+                    n = len(tokens)
+                    if prefix_percent:
+                        tokens = tokens[: n - -(-n * prefix_percent // 100) + _screen_matches(n, prefix_percent)]
+                    held[node] = tokens
+                    size += len(tokens)
+                    if size >= _TOKENS_PER_FLUSH:
+                        yield pack(held)
+                        held, size = {}, 0
         if held:
             yield pack(held)
 
@@ -115,13 +128,38 @@ def _shared_in_part(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "token": tokens.view(np.int64)})
 
 
-def _shared_tokens(docs: DataFrame, width: int) -> DataFrame:
-    """(node, token) for every token that at least two distinct sets hold."""
+def _count_in_part(table: pa.Table) -> pa.Table:
+    """How many tokens each set shares in this hash range."""
+    nodes, counts = np.unique(_shared_in_part(table).column("node").to_numpy(), return_counts=True)
+    return pa.table({"node": nodes, "shared": counts})
+
+
+def _by_hash_range(docs: DataFrame, width: int, parts: int, prefix_percent: int | None = None):
+    dealt = docs.select("text").mapInArrow(_deal(width, parts, prefix_percent), "part int, tokens binary, nodes binary")
+    # Final postings only pass through; a salt spreads them.
+    return dealt.withColumn("salt", F.when(F.col("part") < 0, F.xxhash64("tokens") % 4096).otherwise(0)).groupBy("part", "salt")
+
+
+def _shared_sets(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, n, tokens): the shared tokens of each set that shares enough to have a partner.
+
+    A similar set shares at least m of the first n - overlap + m tokens, whatever m is. A first
+    screen with m of a tenth of the set leaves few texts, and only these are looked at as a whole.
+    """
     parts = max(1, text_bytes(docs) // _TEXT_BYTES_PER_PART)
-    dealt = docs.select("text").mapInArrow(_deal(width, parts), "part int, tokens binary, nodes binary")
-    # Final postings only pass through; a random salt spreads them.
-    salted = dealt.withColumn("salt", F.when(F.col("part") < 0, F.xxhash64("tokens") % 4096).otherwise(0))
-    return salted.groupBy("part", "salt").applyInArrow(_shared_in_part, "node long, token long")
+    matches = F.least(F.ceil(F.col("n") / 10), _least_overlap(percent))
+    screened = _by_hash_range(docs, width, parts, percent).applyInArrow(_count_in_part, "node long, shared long")
+    left = screened.groupBy("node").agg(F.sum("shared").alias("shared")).join(nodes, "node").where(F.col("shared") >= matches)
+    left = stored(left.select("first_id").distinct(), "screened-ids")
+    texts = docs.join(left, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    return (
+        _by_hash_range(texts, width, parts)
+        .applyInArrow(_shared_in_part, "node long, token long")
+        .groupBy("node")
+        .agg(F.collect_set("token").alias("tokens"))
+        .join(nodes.select("node", "n"), "node")
+        .where(F.size("tokens") >= _least_overlap(percent))
+    )
 
 
 def _least_overlap(percent: int):
@@ -251,14 +289,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     docs = docs.select("doc_id", "text")
     described = stored(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets")
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_id"))
-    sets = (
-        _shared_tokens(docs, width)
-        .groupBy("node")
-        .agg(F.collect_set("token").alias("tokens"))
-        .join(nodes.select("node", "n"), "node")
-        .where(F.size("tokens") >= _least_overlap(percent))
-    )
-    ordered, blocks = _blocks(stored(sets, "shared-sets"), percent)
+    ordered, blocks = _blocks(stored(_shared_sets(docs, nodes, width, percent), "shared-sets"), percent)
     links = _tiles(ordered, blocks, percent).groupBy("block", "low", "high").applyInPandas(_compare(percent), "a long, b long")
     groups = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
