@@ -16,6 +16,7 @@ from roadtier.llm import fuse_filter
 from roadtier.llm.storage import documents, stored
 
 _KEYS_PER_BUCKET = 100_000
+_SLOTS = 1 << 20
 
 
 def normalised(text: str = "text") -> Column:
@@ -55,10 +56,20 @@ def snapshot_filters(groups: DataFrame) -> DataFrame:
     return groups.select("bucket", "text_sha256").groupBy("bucket").applyInPandas(_build, "bucket long, seed long, segment long, slots binary")
 
 
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_SLOTS))
+
+
 def _confirmed(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs of rows with one digest whose texts are the same byte for byte."""
+    """Those pairs of rows with one digest whose texts are the same byte for byte.
+
+    Only texts whose id falls into a slot of some pair are moved. The list of slots is bounded, so
+    it can be sent to every task however many pairs there are.
+    """
     ends = found.select("text_sha256", F.explode(F.array("first_id", "kept_id")).alias("doc_id"))
-    texts = docs.select("doc_id", normalised().alias("text")).join(ends, "doc_id").where(F.sha2("text", 256) == F.col("text_sha256"))
+    slots = ends.select(_slot("doc_id").alias("slot")).distinct()
+    near = docs.withColumn("slot", _slot("doc_id")).join(F.broadcast(slots), "slot", "left_semi")
+    texts = near.select("doc_id", normalised().alias("text")).join(ends.hint("merge"), "doc_id").where(F.sha2("text", 256) == F.col("text_sha256"))
     return texts.groupBy("text_sha256").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low = high").select("text_sha256")
 
 
