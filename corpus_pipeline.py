@@ -26,7 +26,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     # A row repeated with its id is a copy that the id cannot tell apart.
     repeated = found.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1").select("doc_id")
     left = _without(docs, found.where("not kept").select("doc_id"))
-    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    again = left.join(repeated.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return _without(left, repeated).unionByName(again)
 
 
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     taken = mixing.mix(docs, [3, 1, 2])
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     plan = taken.select("doc_id", copies.alias("copies")).where("copies <> 1").distinct()
-    joined = docs.join(plan, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    joined = docs.join(plan.hint("merge"), "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
     return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
 
 
@@ -63,7 +63,8 @@ STAGES = [
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    """Rows whose id is not in ``ids``. That list grows with the corpus, so it is never broadcast."""
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,8 @@ def _shared_sets(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     screened = _by_hash_range(docs, width, parts, percent).applyInArrow(_count_in_part, "node long, shared long")
     left = screened.groupBy("node").agg(F.sum("shared").alias("shared")).join(nodes, "node").where(F.col("shared") >= matches)
     left = stored(left.select("first_id").distinct(), "screened-ids")
-    texts = docs.join(left, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    # The list of ids grows with the corpus, so it is never sent to every task.
+    texts = docs.join(left.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     return (
         _by_hash_range(texts, width, parts)
         .applyInArrow(_shared_in_part, "node long, token long")
