@@ -148,7 +148,8 @@ def _shared_sets(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     """
     parts = max(1, text_bytes(docs) // _TEXT_BYTES_PER_PART)
     matches = F.least(F.ceil(F.col("n") / 10), _least_overlap(percent))
-    screened = _by_hash_range(docs, width, parts, percent).applyInArrow(_count_in_part, "node long, shared long")
+    # Prefixes hold about a quarter of all tokens, so their hash ranges can be wider.
+    screened = _by_hash_range(docs, width, -(-parts // 4), percent).applyInArrow(_count_in_part, "node long, shared long")
     left = screened.groupBy("node").agg(F.sum("shared").alias("shared")).join(nodes, "node").where(F.col("shared") >= matches)
     left = stored(left.select("first_id").distinct(), "screened-ids")
     # The list of ids grows with the corpus, so it is never sent to every task.
