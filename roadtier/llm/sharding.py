@@ -60,7 +60,8 @@ def curve_shards(rows: DataFrame, dimensions: list[str], shards: int) -> DataFra
     """
     steps = [i / 2**_BITS for i in range(1, 2**_BITS)]
     first = rows.agg(F.count("*").alias("n"), *[F.percentile_approx(c, steps).alias(c) for c in dimensions]).first()
-    total, cuts = first["n"], {c: sorted(set(first[c] or [])) for c in dimensions}
+    # Repeated cuts stay: values of a column with few of them then lie apart on the curve.
+    total, cuts = first["n"], {c: first[c] or [] for c in dimensions}
 
     @F.pandas_udf("int")
     def position(point: pd.DataFrame) -> pd.Series:
