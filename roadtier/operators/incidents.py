@@ -19,10 +19,6 @@ range disappears rather than falling back to an older in-range copy.
 
 from __future__ import annotations
 
-import hashlib
-import sys
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,26 +40,15 @@ ZERO_FILLED = {
 VALID_RANGES = {"severity": (1, 4), "start_lat": (-90.0, 90.0), "start_lng": (-180.0, 180.0)}
 TEMPERATURE_RANGE = (-50.0, 150.0)
 DEDUP_KEY = "id"
-# Part of the key of stored Silver tiers, with ``rules_digest``: tiers built under
-# other rules are never reused.
-RULES_VERSION = "silver-rules-2"
+# Part of the key of stored Silver tiers and models. Raise it with every change to these
+# rules, the feature builders or the record schema: what was built under others is not reused.
+RULES_VERSION = "silver-rules-3"
 
 # Repeatable 80/20 split keyed on the record id.
 SPLIT_SALT = "42:"
 TRAIN_PERCENT = 80
 
 
-def rules_digest() -> str:
-    """Digest of the code that defines Silver (this preset, the generic cleaning
-    operators and the feature builders), so a stored tier follows any rule change."""
-    from roadtier.functions import features as feature_module
-
-    digest = hashlib.sha1(RULES_VERSION.encode())
-    for module in (sys.modules[__name__], quality, feature_module):
-        digest.update(Path(module.__file__).read_bytes())
-    return digest.hexdigest()[:16]
-
-
 def with_calendar(df: DataFrame, ts: str = "start_time") -> DataFrame:
     """Add integer ``year`` and ``month`` of the start time (null time, null keys)."""
     return df.withColumns({"year": fx.year_of(ts), "month": fx.month_of(ts)})

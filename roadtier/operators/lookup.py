@@ -3,31 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup copied whole to every task. Lookups here are per-state and
-# per-station tables of fixed size; anything past this bound is joined by shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Prove the lookup is small: count at most ``max_rows + 1`` of its rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left outer equi-join on one shared column; the key appears once, first.
 
     Unmatched and null keys get null lookup columns; a key repeated in the lookup
-    multiplies the fact row. The lookup is broadcast only after its size is
-    checked; a larger one falls back to a shuffle join planned by Spark.
+    multiplies the fact row. Spark sends the lookup to every task when its size is
+    below the session's broadcast threshold, and joins by shuffle otherwise.
     """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    joined = fact.join(side, key, "left")
-    rest = [c for c in joined.columns if c != key]
-    return joined.select(key, *rest)
+    joined = fact.join(dim, key, "left")
+    return joined.select(key, *[c for c in joined.columns if c != key])

@@ -140,6 +140,8 @@ def row_digest(df: DataFrame) -> Column:
         c = F.col(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = c + F.lit(0.0)  # folds -0.0 into 0.0, as grouping does
+        elif isinstance(field.dataType, T.TimestampType):
+            c = F.unix_micros(c)  # JSON text keeps milliseconds only
         cols.append(c.alias(field.name))
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 

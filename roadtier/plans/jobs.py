@@ -3,8 +3,8 @@
 ``data_dir`` holds one Parquet table per name (``accident_reports.parquet``,
 ``accident_feed_lines.parquet``, ``state_lookup.parquet``, ``station_lookup.parquet``).
 Silver and Gold are derived from ``accident_reports`` treated as Bronze. Jobs that
-write tiers place them in a fresh folder under the session's shared checkpoint
-folder and return what they wrote, read back.
+write tiers replace one tier per data folder, below the session's shared checkpoint
+folder, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of this input, read from its stored tier.
 
-    The tier is built once per input (files, sizes, modification times) and per
-    version of the rule code, in the shared folder, and then read by every report:
+    The tier is built once per input (size, files, modification time) and per
+    version of the rules, in the shared folder, and then read by every report:
     readers prune columns at the scan and repeat no deduplication. A tier counts
     only once its write has committed; an unfinished attempt is ignored, never
     deleted.
     """
     raw = records(spark, data_dir)
-    key = session.fingerprint(spark, raw.inputFiles(), incidents.rules_digest())
+    key = session.fingerprint(spark, tables.table_path(data_dir, "accident_reports"), incidents.RULES_VERSION)
     root = session.stable_folder(spark, "tiers", key)
     done = session.completed_folders(spark, f"{root}/silver-*")
     if done:
@@ -72,14 +72,14 @@ def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Silver tier from the delivered records and return it as written."""
     bronze = incidents.as_bronze(records(spark, data_dir))
-    out = session.run_folder(spark, "silver")
+    out = session.job_folder(spark, data_dir, "silver")
     tiers.refine_to_silver(bronze, out)
     return tables.read_tier(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def gold_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Gold tier from Silver rows and return it as written."""
-    out = session.run_folder(spark, "gold")
+    out = session.job_folder(spark, data_dir, "gold")
     tiers.build_gold(silver(spark, data_dir), out)
     return spark.read.parquet(out).select(*GOLD_COLUMNS)
 
@@ -263,6 +263,11 @@ def temperature_validity_by_state(spark: SparkSession, data_dir: str) -> DataFra
     return reports.temperature_validity_by_state(silver(spark, data_dir))
 
 
+def station_weather_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather stations that deliver physically impossible readings."""
+    return reports.station_weather_outliers(records(spark, data_dir))
+
+
 def lat_lng_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's text location key from its start coordinates."""
     return reports.lat_lng_key(silver(spark, data_dir))

@@ -401,19 +401,43 @@ def approx_distance_median_by_state(silver: DataFrame, accuracy: int = 10_000) -
 def approx_top_weather_conditions(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Conditions holding at least ``min_share`` of the rows, with their counts.
 
-    Conditions are few, so grouped counts (combined map-side) are exact at the cost
-    of a sketch; the threshold is applied against the total in one more pass over
-    the grouped rows only.
+    Grouped counts (combined map-side) are exact at the cost of a sketch. The total is
+    one row, so the conditions themselves never meet in one task.
     """
     per = silver.groupBy(fx.normalised_condition().alias("condition")).agg(_count().alias("count_est"))
-    total = F.sum("count_est").over(Window.partitionBy())
     return (
-        per.withColumn("_total", total)
+        per.crossJoin(F.broadcast(silver.agg(_count().alias("_total"))))
         .where(F.col("count_est") >= F.col("_total") * min_share)
         .select("condition", "count_est")
     )
 
 
+# Readings beyond these are physically impossible.
+MAX_WIND_MPH, NO_PRESSURE_IN, TEMPERATURE_LIMITS_F = 200.0, 0.0, (-60.0, 140.0)
+
+
+def station_weather_outliers(records: DataFrame) -> DataFrame:
+    """Per weather station with an impossible reading: its records and those outliers.
+
+    Takes records as delivered, before missing readings become zeros; null and NaN are
+    missing, not outliers.
+    """
+    low, high = TEMPERATURE_LIMITS_F
+    wind, pressure, temperature = F.col("wind_speed_mph"), F.col("pressure_in"), F.col("temperature_f")
+    checks = {
+        "wind_outliers": (wind > MAX_WIND_MPH) & ~F.isnan(wind),
+        "pressure_outliers": pressure == NO_PRESSURE_IN,
+        "temperature_outliers": ((temperature < low) | (temperature > high)) & ~F.isnan(temperature),
+    }
+    flags = {name: F.coalesce(check, F.lit(False)).cast("bigint") for name, check in checks.items()}
+    flagged = records.where("airport_code is not null").select("airport_code", *[f.alias(n) for n, f in flags.items()])
+    found = flagged.groupBy("airport_code").agg(
+        _count().alias("reports"), *[F.sum(n).alias(n) for n in flags], F.sum(F.greatest(*flags)).alias("outlier_reports")
+    )
+    share = F.col("outlier_reports") / F.col("reports")
+    return found.where("outlier_reports > 0").withColumn("outlier_share", share)
+
+
 def lat_lng_key(silver: DataFrame) -> DataFrame:
     """Each record's text location key from its start coordinates."""
     return silver.select("id", fx.lat_lng_key().alias("lat_lng"))

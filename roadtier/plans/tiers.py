@@ -68,6 +68,7 @@ def refine_to_silver(bronze: DataFrame, silver_dir: str) -> TierReport:
         "read": read, "required": req, "deduplicated": dedup, "kept": kept,
         "dropped": read - kept, "duplicates_removed": req - dedup,
     }
+    log.info("silver read %d rows, kept %d, dropped %d", read, kept, read - kept)
     if counts["duplicates_removed"] > 0:
         log.warning("silver removed %d duplicate rows by id", counts["duplicates_removed"])
     return TierReport("silver", silver_dir, counts, len(silver.columns))

@@ -23,14 +23,16 @@ def pin_utc(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    When the session names none, a folder below the SQL warehouse (the place the
-    deployment already keeps shared tables) is named as the checkpoint folder, so
-    later calls agree on it.
+    When a local session names none, a folder below the SQL warehouse is named as the
+    checkpoint folder, so later calls agree on it. On a cluster that folder might lie
+    on the driver's own disk, so the setting is required there.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/roadtier-checkpoints")
         folder = spark.sparkContext.getCheckpointDir()
@@ -78,14 +80,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A short digest of files' paths, sizes and modification times (plus ``salt``)."""
-    parts = [salt]
-    for path in sorted(paths):
-        hpath, fs = _fs(spark, path)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+def fingerprint(spark: SparkSession, path: str, salt: str = "") -> str:
+    """A short digest of a table's path, total size, file count and modification time
+    (plus ``salt``): two calls to the file system, however many files the table has."""
+    hpath, fs = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    changed = fs.getFileStatus(hpath).getModificationTime()
+    parts = [salt, path, summary.getLength(), summary.getFileCount(), changed]
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+
+
+def job_folder(spark: SparkSession, data_dir: str, tier: str) -> str:
+    """The one place where jobs over ``data_dir`` keep a tier; each run replaces it."""
+    name = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return stable_folder(spark, "jobs", name, tier)
 
 
 def completed_folders(spark: SparkSession, pattern: str) -> list[str]:

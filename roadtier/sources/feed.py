@@ -28,7 +28,8 @@ FIELD_COUNT = len(RECORD_COLUMNS)
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
+# A field with doubled quotes is several of these in a row; possessive, as fields can be long.
+QUOTED_PART = r'"[^"]*+"'
 
 
 def typed_field(text: Column, dtype: T.DataType) -> Column:
@@ -67,12 +68,12 @@ def bad_value(prefix: str = "") -> Column:
 
 def without_trailing_cr(line: Column) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside quoted fields not counted."""
-    bare = F.regexp_replace(line, QUOTED_FIELD, "")
+    bare = F.regexp_replace(line, QUOTED_PART, "")
     return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
 
 

@@ -14,9 +14,13 @@ from roadtier.operators import layout
 TIER_PARTITIONS = ["year", "month"]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One named Parquet table of a data folder (``<dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tier(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

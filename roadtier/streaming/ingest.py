@@ -12,14 +12,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtier.operators import incidents
 from roadtier.sources import feed
-from roadtier.sources.schema import RECORD_FIELDS, RECORD_TEXT_SCHEMA, STREAM_BRONZE_COLUMNS
+from roadtier.sources.schema import RECORD_FIELDS, RECORD_SCHEMA, RECORD_TEXT_SCHEMA, STREAM_BRONZE_COLUMNS
 
 WATERMARK_DELAY = "1 hour"
 TRIGGER_INTERVAL = "30 seconds"
+# The file source forgets files older than this, counted from the newest one: beyond any backfill.
+MAX_FILE_AGE = "36500d"
+
+
+STREAM_BRONZE_SCHEMA = T.StructType(
+    list(RECORD_SCHEMA.fields)
+    + [
+        T.StructField("ingestion_timestamp", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -33,6 +47,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
         spark.readStream.schema(RECORD_TEXT_SCHEMA)
         .options(header=True, recursiveFileLookup=True, **feed.CSV_OPTIONS)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .csv(landing_dir)
     )
     typed = text.select(
@@ -72,7 +87,7 @@ def start_bronze_stream(
 
 def read_stream_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Committed rows of a stream Bronze folder, columns in stored order."""
-    return spark.read.parquet(bronze_dir).select(*STREAM_BRONZE_COLUMNS)
+    return spark.read.schema(STREAM_BRONZE_SCHEMA).parquet(bronze_dir).select(*STREAM_BRONZE_COLUMNS)
 
 
 def file_lineage(stream_bronze: DataFrame, landing_dir: str) -> DataFrame:

@@ -21,46 +21,38 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtier.operators import incidents, quality
-from roadtier.sources.schema import (
-    BRONZE_COLUMNS, RECORD_SCHEMA, SILVER_COLUMNS,
-)
+from roadtier.sources.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from roadtier.streaming.ingest import MAX_FILE_AGE, STREAM_BRONZE_SCHEMA
 
 BATCH_COLUMN = "batch_no"  # folder names starting with "_" are hidden from readers
 
-STREAM_BRONZE_SCHEMA = T.StructType(
-    list(RECORD_SCHEMA.fields)
-    + [
-        T.StructField("ingestion_timestamp", T.TimestampType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-    ]
-)
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start a stateful query with ``n`` state partitions, leaving the session as it was.
+def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a stateful query with its state on local disk, leaving the session as it was.
 
-    A stateful query keeps the shuffle-partition count it started with for the life
-    of its checkpoint, and it runs on its own copy of the session, so the setting
-    only needs to hold while the query starts.
+    State grows with the ids, so it is kept in RocksDB, not on the executors' heap. A query
+    keeps its store and its ``partitions`` for the life of its checkpoint and runs on its own
+    copy of the session, so the settings only need to hold while it starts.
     """
-    if not n:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def bronze_source(spark: SparkSession, bronze_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream Bronze rows as a stream (committed files only, via the sink's log)."""
-    reader = spark.readStream.schema(STREAM_BRONZE_SCHEMA)
+    reader = spark.readStream.schema(STREAM_BRONZE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(bronze_dir)
@@ -127,7 +119,7 @@ def start_silver_stream(
         .foreachBatch(changelog_writer(changelog_dir, stamp))
     )
     writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime="30 seconds")
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         return writer.start()
 
 
@@ -158,7 +150,7 @@ def start_month_counts(
         .foreachBatch(changelog_writer(changelog_dir))
     )
     writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime="30 seconds")
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         return writer.start()
 
 

@@ -23,17 +23,17 @@ def test_record_schema():
 
 
 def test_keep_first_per_key_drops_exact_repeat(spark):
-    df = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "B")], "id string, value string")
+    df = spark.createDataFrame([("A-71", "ice"), ("A-90", "fog"), ("A-71", "ice"), ("A-71", "ice")], "id string, value string")
     out = quality.keep_first_per_key(df, "id", [F.col("value")])
-    assert sorted(out.collect()) == [Row(id="1", value="A"), Row(id="2", value="B")]
+    assert sorted(out.collect()) == [Row(id="A-71", value="ice"), Row(id="A-90", value="fog")]
 
 
 def test_range_filter_keeps_one_of_three(spark):
     df = spark.createDataFrame(
-        [("1", 1, 40.0, -80.0), ("2", 5, 40.0, -80.0), ("3", 2, 95.0, -80.0)],
+        [("A-5", 0, 33.5, -112.1), ("A-6", 3, 47.6, -122.3), ("A-7", 4, 12.0, 181.5)],
         "id string, severity int, start_lat double, start_lng double",
     )
-    assert [r.id for r in quality.range_filter(df, incidents.VALID_RANGES).collect()] == ["1"]
+    assert [r.id for r in quality.range_filter(df, incidents.VALID_RANGES).collect()] == ["A-6"]
 
 
 def test_range_bounds_inclusive(spark):
@@ -44,9 +44,9 @@ def test_range_bounds_inclusive(spark):
 
 
 def test_trim_and_upper(spark):
-    df = spark.createDataFrame([("  New York  ", "ny"), ("\tTab ", " ca ")], "city string, state string")
+    df = spark.createDataFrame([(" Baton Rouge   ", "la "), ("\tTab ", " ca ")], "city string, state string")
     out = incidents.clean(df).collect()
-    assert (out[0].city, out[0].state) == ("New York", "NY")
+    assert (out[0].city, out[0].state) == ("Baton Rouge", "LA")
     assert (out[1].city, out[1].state) == ("\tTab", "CA")
 
 
@@ -96,11 +96,11 @@ def test_dedup_precedes_range_check(spark):
     assert got == {"A-2": 3, "A-3": 3}
 
 
-def test_time_features_sunday_morning(spark):
-    df = spark.createDataFrame([(dt.datetime(2023, 1, 15, 8, 30),)], "start_time timestamp")
+def test_time_features_sunday_afternoon(spark):
+    df = spark.createDataFrame([(dt.datetime(2022, 7, 31, 17, 5),)], "start_time timestamp")
     r = df.select(fx.hour_of_day().alias("h"), fx.day_of_week().alias("d"),
                   fx.is_weekend().alias("w"), fx.is_rush_hour().alias("r")).first()
-    assert (r.h, r.d, r.w, r.r) == (8, 1, 1, 1)
+    assert (r.h, r.d, r.w, r.r) == (17, 1, 1, 1)
 
 
 def test_rush_hour_boundaries(spark):
@@ -113,7 +113,7 @@ def test_rush_hour_boundaries(spark):
 
 def test_weather_flags(spark):
     df = spark.createDataFrame(
-        [(25.0, 0.5, 35.0), (70.0, 10.0, 15.0), (32.0, 2.0, 30.0), (100.0, None, None), (None, None, None)],
+        [(104.5, 1.9, 41.0), (58.0, 6.0, 8.0), (32.0, 2.0, 30.0), (100.0, None, None), (None, None, None)],
         "temperature_f double, visibility_mi double, wind_speed_mph double",
     )
     got = [tuple(r) for r in df.select(fx.extreme_temp(), fx.poor_visibility(), fx.heavy_wind()).collect()]
@@ -263,9 +263,35 @@ def test_sizing_rules(spark):
     assert not layout.release(kept).is_cached
 
 
-def test_lookup_join_falls_back_to_shuffle_join(spark):
+def test_lookup_join_repeats_and_keeps_unmatched(spark):
     fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
     dim = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "k string, name string")
-    assert not lookup.fits_broadcast(dim, max_rows=2)
-    out = lookup.lookup_join(fact, dim, "k", max_rows=2)
+    out = lookup.lookup_join(fact, dim, "k")
     assert sorted((r.v, r.name) for r in out.collect()) == [(1, "x"), (1, "y"), (2, None), (3, None)]
+
+
+def test_versions_that_differ_by_a_microsecond_count_apart(spark):
+    from roadtier.plans import accounting
+
+    t = dt.datetime(2022, 5, 4, 3, 2, 1, 100)
+    rows = [_record(id="A-8", start_time=t), _record(id="A-8", start_time=t + dt.timedelta(microseconds=1)), _record(id="A-8", start_time=t)]
+    found = accounting.duplicate_ids(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [("A-8", 3, 2)]
+
+
+def test_long_quoted_fields_and_carriage_returns(spark):
+    from roadtier.sources import feed
+
+    line = 'a,"' + '""' * 50_000 + ',x",b'
+    df = spark.createDataFrame([(line,), ("a,b\r\r",)], "line string")
+    got = df.select(feed.field_count(F.col("line")).alias("n"), F.length(feed.without_trailing_cr(F.col("line"))).alias("l")).collect()
+    assert [tuple(r) for r in got] == [(3, len(line)), (2, 4)]
+
+
+def test_station_outliers(spark):
+    from roadtier.plans import reports
+
+    nan = float("nan")
+    rows = [("KAA", 201.0, 0.0, 20.0), ("KAA", 200.0, 29.9, -60.0), ("KAA", None, None, 141.0), ("KBB", nan, nan, nan), (None, 900.0, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "airport_code string, wind_speed_mph double, pressure_in double, temperature_f double")
+    assert [tuple(r) for r in reports.station_weather_outliers(df).collect()] == [("KAA", 3, 1, 1, 1, 2, 2 / 3)]
