@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadtier.operators import sequences
+from roadtier.sources import feed
 
 WATERMARK_DELAY_MICROS = 3_600 * 1_000_000  # the stream's one-hour event-time watermark
 
@@ -39,35 +41,30 @@ def resent_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+def late_arrivals(lines: DataFrame) -> DataFrame:
     """Per landing file, rows behind the watermark left by all earlier files.
 
     Files are taken in (arrived_at, file_path) order. The watermark before file k is
-    the latest start_time seen in files 1..k-1 minus one hour. The running maximum
-    is computed per arrival day and carried across days (see ``sequences``), so no
-    task ever holds the whole file list.
+    the latest start_time seen in files 1..k-1 minus one hour. Lines are first reduced
+    to counts per file and start time. The running maximum is computed per arrival day
+    and carried across days (see ``sequences``), so no task ever holds the whole file list.
     """
-    files = lines.select("file_path", "arrived_at").distinct()
-    per_file = parsed.groupBy("file_path").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.max(F.unix_micros("start_time")).alias("max_start_us"),
-    )
-    files = files.join(per_file, "file_path", "left").withColumn("day", F.to_date("arrived_at"))
+    line = feed.without_trailing_cr(F.col("line"))
+    is_data = (F.col("line_no") > 1) & (line != "")
+    start = feed.typed_field(feed.split_text_fields(line)["start_time"], T.TimestampType())
+    times = lines.groupBy(
+        "file_path", "arrived_at", F.when(is_data, F.unix_micros(start)).alias("start_us")
+    ).agg(F.count(F.when(is_data, 1)).alias("n"))
+    files = times.groupBy("file_path", "arrived_at").agg(F.max("start_us").alias("max_start_us"))
+    files = files.withColumn("day", F.to_date("arrived_at"))
     files = sequences.running_max_before(files, ["arrived_at", "file_path"], "max_start_us", "day")
     marks = files.select(
-        "file_path", "arrived_at",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        (F.col("max_before") - F.lit(WATERMARK_DELAY_MICROS)).alias("wm_us"),
-    )
-    late = (
-        parsed.select("file_path", F.unix_micros("start_time").alias("t"))
-        .join(marks.select("file_path", "wm_us"), "file_path")
-        .where(F.col("t") < F.col("wm_us"))
-        .groupBy("file_path")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("late_rows"))
+        "file_path", "arrived_at", (F.col("max_before") - F.lit(WATERMARK_DELAY_MICROS)).alias("wm_us")
     )
-    return marks.join(late, "file_path", "left").select(
-        "file_path", "arrived_at", "rows",
-        F.timestamp_micros("wm_us").alias("watermark_before"),
-        F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+    late = F.when(F.col("start_us") < F.col("wm_us"), F.col("n")).otherwise(0)
+    return (
+        times.join(marks, ["file_path", "arrived_at"])
+        .groupBy("file_path", "arrived_at", "wm_us")
+        .agg(F.sum("n").alias("rows"), F.sum(late).alias("late_rows"))
+        .select("file_path", "arrived_at", "rows", F.timestamp_micros("wm_us").alias("watermark_before"), "late_rows")
     )

@@ -178,6 +178,11 @@ def unknown_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unknown_state_codes(silver(spark, data_dir), state_lookup(spark, data_dir))
 
 
+def accident_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per 100,000 residents for each state and year."""
+    return reports.accident_rate_by_state(silver(spark, data_dir), state_lookup(spark, data_dir))
+
+
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and share per severity."""
     return reports.severity_distribution(silver(spark, data_dir))
@@ -370,8 +375,8 @@ def stream_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = feed_lines(spark, data_dir)
-    return feed_reports.late_arrivals(lines, feed.parse_lines(lines))
+    """Per landing file, rows behind the watermark left by all earlier files."""
+    return feed_reports.late_arrivals(feed_lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------- layout

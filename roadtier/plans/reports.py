@@ -215,6 +215,20 @@ def unknown_state_codes(silver: DataFrame, states: DataFrame) -> DataFrame:
     return per_state.join(listed, "state", "left_anti")
 
 
+def accident_rate_by_state(silver: DataFrame, states: DataFrame) -> DataFrame:
+    """Accidents per 100,000 residents for each state and year.
+
+    A state listed more than once has its largest population, so no accident counts
+    twice. The rate is null where the population is unknown or not positive.
+    """
+    residents = states.groupBy("state").agg(F.max("population").cast("bigint").alias("population"))
+    per_year = silver.groupBy("state", "year").agg(_count().alias("accidents"))
+    rate = F.when(F.col("population") > 0, F.col("accidents") * 100_000 / F.col("population"))
+    return per_year.join(residents, "state", "left").select(
+        "state", "year", "accidents", "population", rate.alias("accidents_per_100k")
+    )
+
+
 def severity_distribution(silver: DataFrame) -> DataFrame:
     """Accidents and share per severity."""
     per = silver.groupBy("severity").agg(_count().alias("accidents"))

@@ -117,7 +117,7 @@ def test_late_arrivals_match_rules(spark, sf001, lines):
         r = got[path]
         assert r.rows == int((parsed.file_path == path).sum())
         assert r.late_rows == late
-        assert (r.watermark_before is None) == (mark is None)
+        assert r.watermark_before == (None if mark is None else mark.to_pydatetime())
         if len(mine):
             seen = mine.max() if seen is None else max(seen, mine.max())
 
