@@ -128,12 +128,6 @@ def _shared_in_part(table: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "token": tokens.view(np.int64)})
 
 
-def _count_in_part(table: pa.Table) -> pa.Table:
-    """How many tokens each set shares in this hash range."""
-    nodes, counts = np.unique(_shared_in_part(table).column("node").to_numpy(), return_counts=True)
-    return pa.table({"node": nodes, "shared": counts})
-
-
 def _by_hash_range(docs: DataFrame, width: int, parts: int, prefix_percent: int | None = None):
     dealt = docs.select("text").mapInArrow(_deal(width, parts, prefix_percent), "part int, tokens binary, nodes binary")
     # Final postings only pass through; a salt spreads them.
@@ -149,8 +143,8 @@ def _shared_sets(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     parts = max(1, text_bytes(docs) // _TEXT_BYTES_PER_PART)
     matches = F.least(F.ceil(F.col("n") / 10), _least_overlap(percent))
     # Prefixes hold about a quarter of all tokens, so their hash ranges can be wider.
-    screened = _by_hash_range(docs, width, -(-parts // 4), percent).applyInArrow(_count_in_part, "node long, shared long")
-    left = screened.groupBy("node").agg(F.sum("shared").alias("shared")).join(nodes, "node").where(F.col("shared") >= matches)
+    screened = _by_hash_range(docs, width, -(-parts // 4), percent).applyInArrow(_shared_in_part, "node long, token long")
+    left = screened.groupBy("node").agg(F.count("*").alias("shared")).join(nodes, "node").where(F.col("shared") >= matches)
     left = stored(left.select("first_id").distinct(), "screened-ids")
     # The list of ids grows with the corpus, so it is never sent to every task.
     texts = docs.join(left.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
