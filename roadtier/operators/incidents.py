@@ -59,12 +59,16 @@ def as_bronze(records: DataFrame) -> DataFrame:
     return with_calendar(records.select(*RECORD_COLUMNS)).select(*BRONZE_COLUMNS)
 
 
-def clean(df: DataFrame) -> DataFrame:
-    """Silver steps 1-3: trim and upper-case text, require key values, fill weather."""
+def clean_keeping_gaps(df: DataFrame) -> DataFrame:
+    """Silver steps 1-2: trim and upper-case text, require key values."""
     df = quality.trim_text(df, TRIMMED_TEXT)
     df = quality.upper_codes(df, UPPER_CODES)
-    df = quality.require_values(df, [c for c in REQUIRED if c in df.columns])
-    return quality.fill_missing(df, ZERO_FILLED)
+    return quality.require_values(df, [c for c in REQUIRED if c in df.columns])
+
+
+def clean(df: DataFrame) -> DataFrame:
+    """Silver steps 1-3: trim and upper-case text, require key values, fill weather."""
+    return quality.fill_missing(clean_keeping_gaps(df), ZERO_FILLED)
 
 
 # After time and description, copies of an id are ordered by the fields that
@@ -125,6 +129,11 @@ def refine(bronze: DataFrame, processed_at: Column | None = None) -> DataFrame:
     return silver.withColumn("silver_processed_at", stamp).select(*SILVER_COLUMNS)
 
 
+def refine_keeping_gaps(bronze: DataFrame) -> DataFrame:
+    """Silver's rows without the zero fill: missing weather stays missing."""
+    return quality.range_filter(deduplicate(clean_keeping_gaps(bronze.select(*BRONZE_COLUMNS))), VALID_RANGES)
+
+
 def silver_from_records(records: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Silver from a table of raw records, deriving year and month as Bronze does."""
     return refine(as_bronze(records), processed_at)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtier import session
-from roadtier.operators import incidents, layout, lookup
+from roadtier.operators import incidents, layout, lookup, weather
 from roadtier.plans import accounting, feed_reports, reports, tiers
 from roadtier.sources import feed, tables
 from roadtier.sources.schema import GOLD_COLUMNS, RECORD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
@@ -273,6 +273,18 @@ def station_weather_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_weather_outliers(records(spark, data_dir))
 
 
+def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents near an earlier one still affecting traffic: likely secondary crashes."""
+    return reports.secondary_accidents(silver(spark, data_dir))
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's rows with missing weather taken from the station's last six hours, not zero."""
+    measures = list(incidents.ZERO_FILLED)
+    rows = incidents.refine_keeping_gaps(incidents.as_bronze(records(spark, data_dir)))
+    return weather.fill_from_station(rows.select("id", "airport_code", "weather_timestamp", *measures), measures)
+
+
 def lat_lng_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's text location key from its start coordinates."""
     return reports.lat_lng_key(silver(spark, data_dir))
@@ -341,6 +353,11 @@ def infrastructure_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.infrastructure_severity(gold(spark, data_dir))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved from the same month a year earlier."""
+    return reports.feature_drift_report(gold(spark, data_dir))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.training_rows(gold(spark, data_dir))
 

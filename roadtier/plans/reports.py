@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtier.functions import features as fx
-from roadtier.operators import sequences
+from roadtier.operators import incidents, sequences
+from roadtier.sources.schema import MODEL_INPUTS
+
+EARTH_RADIUS_MI = 3958.8
 
 
 def _count() -> F.Column:
@@ -471,3 +474,75 @@ def temperature_validity_by_state(silver: DataFrame) -> DataFrame:
         .agg(_count().alias("accidents"), F.sum(invalid).cast("bigint").alias("invalid_temperature"))
         .withColumn("invalid_share", _share(F.col("invalid_temperature"), F.col("accidents")))
     )
+
+
+def secondary_accidents(silver: DataFrame, miles: float = 2.0, minutes: tuple[int, int] = (1, 120)) -> DataFrame:
+    """Accidents that start near an earlier one still affecting traffic, with the latest such one.
+
+    Start points are put into cubes of the unit sphere and spans of time. An earlier accident is
+    copied to the few cubes and spans within its reach, so the join is on equal keys everywhere,
+    at the poles and the date line too.
+    """
+    reach, edge = miles / EARTH_RADIUS_MI * 1.000001, 4 * miles / EARTH_RADIUS_MI
+    least, most = (m * 60_000_000 for m in minutes)
+    lat, lng = F.radians("start_lat"), F.radians("start_lng")
+    points = silver.select(
+        "id", "start_time", "end_time", lat.alias("lat"), lng.alias("lng"), F.unix_micros("start_time").alias("at"),
+        (F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z"),
+    )
+    cells = ["cx", "cy", "cz", "span"]
+    later = points.select(
+        "id", "start_time", "at", "lat", "lng",
+        *[F.floor(F.col(c) / edge).alias(f"c{c}") for c in "xyz"], F.floor(F.col("at") / (2 * most)).alias("span"),
+    )
+    earlier = points.where(F.unix_micros("end_time") >= F.col("at") + least)
+    for c in "xyz":
+        earlier = earlier.withColumn(f"c{c}", F.explode(F.sequence(F.floor((F.col(c) - reach) / edge), F.floor((F.col(c) + reach) / edge))))
+    spans = F.sequence(F.floor(F.col("at") / (2 * most)), F.floor((F.col("at") + most) / (2 * most)))
+    earlier = earlier.withColumn("span", F.explode(spans)).select(
+        *cells, F.col("id").alias("primary_id"), F.col("at").alias("first_at"), F.col("end_time").alias("until"),
+        F.col("lat").alias("first_lat"), F.col("lng").alias("first_lng"),
+    )
+    half = F.pow(F.sin((F.col("lat") - F.col("first_lat")) / 2), 2) + F.cos("lat") * F.cos("first_lat") * F.pow(
+        F.sin((F.col("lng") - F.col("first_lng")) / 2), 2
+    )
+    delay = F.col("at") - F.col("first_at")
+    return (
+        later.join(earlier, cells)
+        .where((F.col("id") != F.col("primary_id")) & delay.between(least, most) & (F.col("start_time") <= F.col("until")))
+        .where(2 * EARTH_RADIUS_MI * F.asin(F.sqrt(half)) <= miles)
+        .groupBy("id", "start_time")
+        .agg(F.min(F.struct(delay.alias("delay"), "primary_id")).alias("last"), _count().alias("primaries"))
+        .select("id", "start_time", "last.primary_id", (F.col("last.delay") / 60_000_000).alias("delay_min"), "primaries")
+    )
+
+
+def feature_drift_report(gold: DataFrame) -> DataFrame:
+    """Per month and model input: how far its distribution lies from the same month a year earlier.
+
+    ``drift`` is the largest difference between the two cumulative distributions. Rows are
+    counted per value first; only these counts are ordered.
+    """
+    month = ["year", "month", "feature"]
+    inputs = gold.where(incidents.complete_inputs(gold)).select("year", "month", *[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS])
+    counts = inputs.unpivot(["year", "month"], MODEL_INPUTS, "feature", "value").groupBy(*month, "value").agg(_count().alias("n"))
+    none = F.lit(0).cast("bigint")
+    before = counts.select((F.col("year") + 1).alias("year"), "month", "feature", "value", none.alias("now"), F.col("n").alias("before"))
+    both = (
+        counts.select(*month, "value", F.col("n").alias("now"), none.alias("before")).unionByName(before)
+        .groupBy(*month, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    )
+    whole = Window.partitionBy(*month)
+    up_to = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    shares = [F.try_divide(F.sum(c).over(up_to), F.sum(c).over(whole)) for c in ("now", "before")]
+    return (
+        both.withColumn("gap", F.abs(shares[0] - shares[1]))
+        .groupBy(*month)
+        .agg(
+            F.sum("now").alias("rows"), F.sum("before").alias("rows_before"),
+            F.try_divide(F.sum(F.col("value") * F.col("now")), F.sum("now")).alias("mean"),
+            F.try_divide(F.sum(F.col("value") * F.col("before")), F.sum("before")).alias("mean_before"),
+            F.max("gap").alias("drift"),
+        )
+        .where("rows > 0 and rows_before > 0")
+    )
