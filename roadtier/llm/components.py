@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        links = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        links = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = links.groupBy("a").agg(F.min("b").alias("low"))
         down = links.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = stored(low.select("a", F.col("low").alias("b")).unionByName(down).distinct(), "links")
