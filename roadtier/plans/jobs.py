@@ -377,6 +377,15 @@ def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_lines(feed_lines(spark, data_dir))
 
 
+def feed_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records whose severity or times can be recovered, with all Bronze columns,
+    and return what was recovered."""
+    found = incidents.with_calendar(feed.recover_values(feed_lines(spark, data_dir)))
+    out = session.job_folder(spark, data_dir, "recovered")
+    tables.write_partitioned_tier(found, out)
+    return tables.read_tier(spark, out, found.schema).select("file_path", "line_no", "id", *feed.RECOVERABLE, "recovered")
+
+
 def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose first line is not the expected header (compared exactly)."""
     return feed.header_mismatches(feed_lines(spark, data_dir))

@@ -28,6 +28,10 @@ FIELD_COUNT = len(RECORD_COLUMNS)
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# What other writers of the feed deliver: ISO times, with fractions, and whole numbers as decimals.
+LOOSE_TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?\z"
+WHOLE_DECIMAL_TEXT = r"^([+-]?[0-9]+)\.0+\z"
+RECOVERABLE = ["severity", "start_time", "end_time", "weather_timestamp"]
 # A field with doubled quotes is several of these in a row; possessive, as fields can be long.
 QUOTED_PART = r'"[^"]*+"'
 
@@ -103,6 +107,37 @@ def parse_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return text.select("file_path", "line_no", *typed_record("f."), *carry)
 
 
+def loosely_typed_field(text: Column, dtype: T.DataType) -> Column:
+    """A time or whole number in the looser forms; digits beyond microseconds are cut off."""
+    if isinstance(dtype, T.IntegerType):
+        return F.when(text.rlike(WHOLE_DECIMAL_TEXT), F.regexp_extract(text, WHOLE_DECIMAL_TEXT, 1).try_cast("int"))
+    day, time, fraction = (F.regexp_extract(text, LOOSE_TIME_TEXT, i) for i in (1, 2, 3))
+    seconds = F.try_to_timestamp(F.concat_ws(" ", day, time), F.lit(TIMESTAMP_FORMAT))
+    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("bigint")
+    return F.when(text.rlike(LOOSE_TIME_TEXT), F.timestamp_micros(F.unix_micros(seconds) + micros))
+
+
+def recover_values(lines: DataFrame) -> DataFrame:
+    """Records of ``.csv`` landing lines whose severity or times only the looser forms can read.
+
+    Output: file_path, line_no, the 45 record columns with those values filled in, and
+    ``recovered``, their names in file order. Values that the feed's own rules read never change.
+    """
+    text = data_lines(lines.where(F.col("file_path").endswith(".csv"))).select(
+        "file_path", "line_no", split_text_fields(F.col("line")).alias("f")
+    )
+    types = {n: t for n, _, t in RECORD_FIELDS}
+    found = {f"_{n}": loosely_typed_field(F.col(f"f.{n}"), types[n]) for n in RECOVERABLE}
+    typed = text.select("file_path", "line_no", *typed_record("f."), *[c.alias(n) for n, c in found.items()])
+    lost = [F.when(F.col(n).isNull() & F.col(f"_{n}").isNotNull(), F.lit(n)) for n in RECOVERABLE]
+    return (
+        typed.withColumn("recovered", F.array_compact(F.array(*lost)))
+        .where(F.size("recovered") > 0)
+        .withColumns({n: F.coalesce(n, f"_{n}") for n in RECOVERABLE})
+        .drop(*found)
+    )
+
+
 def read_landing_text(
     spark: SparkSession, landing_dir: str, csv_only: bool = True
 ) -> DataFrame:
