@@ -22,8 +22,15 @@ IPV4 = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?!-?\w)|(?<![\w/])\d{2}/\d{2}/\d{4}(?!/?\w)"
 SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!-?\w)"
 PHONE = r"(?<![\w+(-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!-?\w)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!-?\w)"
-ANY = "|".join((EMAIL, IPV4, DATE, SSN, PHONE, CARD))
+OTHERS = "|".join((EMAIL, IPV4, DATE, SSN, PHONE))
+
+#: Beside a card number there may be other numbers, such as its expiry date or code, but no letters.
+_CARD_START, _CARD_END = r"(?:(?<![\w-])|(?<=\d-))", r"(?!\w|-[^\W\d])"
+#: The usual groups of digits, looked for from every number on; a year is not the first of them.
+_GROUPED = r"\d{13,19}|(?!(?:19|20)\d\d[ -])\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}|\d{3}\2\d{3}\2\d{3})"
+_LONG = r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{1,3}"
+#: Digits in any other groups, looked for where no usual card number is.
+_LOOSE = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!-?\w)"
 
 #: Dates are permuted within 49 cycles of four years, each with one leap day.
 _FIRST_DAY, _CYCLES, _CYCLE_DAYS = "1901-01-01", 49, 1461
@@ -39,6 +46,28 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, v: total + F.when(v > 9, v - 9).otherwise(F.coalesce(v, F.lit(0))))
 
 
+def _with_pattern(docs: DataFrame) -> DataFrame:
+    """Add ``_pattern``, which finds personal data in the row's text.
+
+    Only its checksum tells a card number from the numbers around it, and a pattern cannot add. So
+    the text's valid card numbers are looked up first and stand in its pattern word for word.
+    """
+
+    def cards(text: Column, pattern: str, group: int) -> Column:
+        return F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda m: _luhn_sum(_digits(m), 1) % 10 == 0)
+
+    def one_of(found: str) -> Column:
+        return F.concat(F.lit(f"{_CARD_START}(?:"), F.array_join(found, "|"), F.lit(f"){_CARD_END}"))
+
+    some = F.col("text").rlike(r"\d(?:[ -]?\d){12}")
+    usual = F.concat(*[cards(F.col("text"), f"{_CARD_START}(?=({shape}){_CARD_END})", 1) for shape in (_GROUPED, _LONG)])
+    docs = docs.withColumn("_cards", F.when(some, F.array_distinct(usual)))
+    rest = F.when(F.size("_cards") > 0, F.regexp_replace("text", one_of("_cards"), F.lit(","))).otherwise(F.col("text"))
+    loose = F.filter(cards(rest, f"{OTHERS}|{_LOOSE}", 0), lambda m: m.rlike(f"^{_LOOSE}$") & ~m.rlike(OTHERS))
+    docs = docs.withColumn("_cards", F.when(some, F.array_distinct(F.concat("_cards", loose))))
+    return docs.withColumn("_pattern", F.when(F.size("_cards") > 0, F.concat(F.lit(f"{OTHERS}|"), one_of("_cards"))).otherwise(OTHERS)).drop("_cards")
+
+
 def _pair(kind: str, a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
     named = {"kind": F.lit(kind), "a": a, "size_a": size_a, "b": b, "size_b": size_b}
     return F.struct(*[(v if k == "kind" else v.cast("long")).alias(k) for k, v in named.items()])
@@ -130,17 +159,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     # Most texts hold neither an @ nor enough digits and are passed by after one cheap look.
     candidate = F.col("text").rlike(r"@|\d[ ./()-]{0,2}\d")
-    matches = F.when(candidate, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    matches = F.when(candidate, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
     read = F.transform(matches, lambda m: F.struct(m.alias("match"), _read(m).alias("pair")))
     moved = F.transform(read, lambda r: F.struct(r["match"].alias("match"), r["pair"].alias("pair"), _permuted(r["pair"], key).alias("new")))
     written = F.transform(moved, lambda r: F.struct(_written(r["match"], r["pair"], r["new"], key).alias("text"), r["pair"].isNotNull().alias("valid")))
-    found = docs.withColumn("_written", written)
-    joined = F.zip_with(F.split("text", ANY, -1), F.col("_written.text"), lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
+    found = _with_pattern(docs).withColumn("_written", written)
+    joined = F.zip_with(F.split("text", F.col("_pattern"), -1), F.col("_written.text"), lambda between, new: F.concat(between, F.coalesce(new, F.lit(""))))
     return (
         found.withColumn("n_replaced", F.coalesce(F.size(F.filter("_written", lambda w: w["valid"])), F.lit(0)))
         .withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
         .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(joined, "")).otherwise(F.col("text")))
-        .drop("_written")
+        .drop("_written", "_pattern")
     )
 
 

@@ -184,6 +184,23 @@ def test_pseudonyms_keep_their_format(spark):
     assert first.strip(",") == second
 
 
+def test_card_numbers_beside_other_numbers(spark):
+    # Made-up values; the card numbers only satisfy the checksum.
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "6200 0000 0000 0000 000", "41 11 11 11 11 11 11 11"]
+    forms = ["{}", "{} 12/27", "{} 123", "{} 1234", "123 {}", "2027 {}", "12/27 {} 123", "{}, {}", "{} {}", "{}-123"]
+    # Digits in unusual groups are known as a card only where they stand alone.
+    texts = [(card, form) for card in cards for form in (forms if card != cards[-1] else forms[:1])]
+    table = spark.createDataFrame([(i, form.replace("{}", card)) for i, (card, form) in enumerate(texts)], DOCS)
+    rows = pseudonyms.pseudonymise(table, "key").orderBy("doc_id").collect()
+    new = {card: r.text for (card, form), r in zip(texts, rows, strict=True) if form == "{}"}
+    assert all(new[card] != card for card in cards)
+    for (card, form), r in zip(texts, rows, strict=True):
+        assert (r.text, r.n_replaced) == (form.replace("{}", new[card]), form.count("{}")), (card, form)
+    # A phone number or date behind a number is not part of a longer number either.
+    table = spark.createDataFrame([(1, "order 12345 212-555-0142"), (2, "order 5000 10 1984-02-29")], DOCS)
+    assert [r.n_replaced for r in pseudonyms.pseudonymise(table, "key").collect()] == [1, 1]
+
+
 def test_pseudonyms_never_merge_values(spark):
     table = spark.range(5000).selectExpr("id as doc_id", "concat('1.2.', id div 256, '.', id % 256) as text")
     assert pseudonyms.pseudonymise(table, "key").select("text").distinct().count() == 5000
