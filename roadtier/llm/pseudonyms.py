@@ -19,9 +19,9 @@ _ROUNDS = 8
 #: One alternative for each kind. Possessive groups keep long words from being tried again.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++(?<![.])@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 IPV4 = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
-DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?!-?\w)|(?<![\w/])\d{2}/\d{2}/\d{4}(?!/?\w)"
+DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?:(?=[Tt]\d{2})|(?!-?\w))|(?<![\w/])\d{2}/\d{2}/\d{4}(?!/?\w)"
 SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!-?\w)"
-PHONE = r"(?<![\w+(-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!-?\w)"
+PHONE = r"(?<![\w+-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!-?\w)"
 OTHERS = "|".join((EMAIL, IPV4, DATE, SSN, PHONE))
 
 #: Beside a card number there may be other numbers, such as its expiry date or code, but no letters.

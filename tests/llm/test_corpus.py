@@ -201,6 +201,17 @@ def test_card_numbers_beside_other_numbers(spark):
     assert [r.n_replaced for r in pseudonyms.pseudonymise(table, "key").collect()] == [1, 1]
 
 
+def test_phones_in_brackets_and_dates_with_times(spark):
+    # Made-up values.
+    texts = ["555-867-5309", "(555-867-5309)", "((555) 867-5309)", "(+1 555-867-5309)", "1984-02-29", "1984-02-29T00:00:00", "at 1984-02-29T00:00:00Z."]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), DOCS), "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1] * len(texts)
+    phone, day = rows[0].text, rows[4].text
+    assert phone != texts[0] and day != texts[4]
+    assert [r.text for r in rows[1:4]] == [f"({phone})", f"(({phone[:3]}) {phone[4:]})", f"(+1 {phone})"]
+    assert [r.text for r in rows[5:]] == [f"{day}T00:00:00", f"at {day}T00:00:00Z."]
+
+
 def test_pseudonyms_never_merge_values(spark):
     table = spark.range(5000).selectExpr("id as doc_id", "concat('1.2.', id div 256, '.', id % 256) as text")
     assert pseudonyms.pseudonymise(table, "key").select("text").distinct().count() == 5000
