@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 The mix is counted in blocks of equally many words. Highest quotients deal the blocks to the
-sources, and each source's blocks to its shards; inside a shard, documents stand in a seeded
+sources, and the words of each source's blocks to its shards; inside a shard, documents stand in a seeded
 order and the quota is filled from its start, once round for each whole pass over the shard.
 """
 
@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadtier.llm.ranks import cells_for
 from roadtier.llm.storage import documents, stored
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+#: The smallest target is counted in at least so many blocks, unless it has fewer words.
+_LEAST_BLOCKS = 64
 
 
 def apportion(parties: DataFrame, group: list[str], party: list[str], weight: str, seats: str, name: str) -> DataFrame:
@@ -63,25 +64,31 @@ def mix(docs: DataFrame, weights: list[int], share: float = 1.5, most: int = 2,
     point order, null last, have the ``weights`` in turn, repeating. Words are runs of anything
     but white space; a null text has none. Returns one row per input row: doc_id, source, size,
     source_size, target (both of its source) and taken, at most ``most`` times size. A document at
-    the end of a quota is taken in part. Repeated rows are each taken on their own.
+    the end of a quota is taken in part. Repeated rows are each taken on their own. A block has
+    ``block`` words, or fewer where a small source needs finer steps.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sizes = stored(docs.select("doc_id", "source", words.alias("size")), "word-counts")
-    shards = 2 * cells_for(sizes.count())
-    sizes = sizes.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+    # In step with the square root of the source, so that a small one is not spread over shards of a document each.
+    shards = F.greatest(F.floor(F.sqrt(F.count("*")) / 2), F.lit(1)).alias("shards")
+    split = stored(sizes.groupBy(F.col("source").alias("s")).agg(shards), "mix-shards")
+    sizes = sizes.join(split, F.col("source").eqNullSafe(F.col("s"))).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")).drop("s", "shards")
     cells = stored(sizes.groupBy("source", "shard").agg(F.sum("size").alias("cell_size")), "mix-cells")
 
     sources = cells.groupBy("source").agg(F.sum("cell_size").alias("source_size"))
     turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source"))) - 1
     cycle = F.array(*[F.lit(float(w)) for w in weights])
     sources = targets(sources.withColumn("weight", F.get(cycle, (turn % len(weights)).cast("int"))), share, most)
-    total = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block).cast("long")
+    all_rows = Window.partitionBy(F.lit(0))
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(all_rows)
+    sources = sources.withColumn("block", F.greatest(F.least(F.floor(smallest / _LEAST_BLOCKS), F.lit(block)), F.lit(1)))
+    total = F.round(F.sum("target").over(all_rows) / F.col("block")).cast("long")
     quotas = apportion(sources.withColumn("all", F.lit(0)).withColumn("blocks", total), ["all"], ["source"], "target", "blocks", "source_blocks")
-    quotas = stored(sources.join(quotas.select(F.col("source").alias("s"), "source_blocks"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s"), "mix-sources")
+    quotas = stored(sources.join(quotas.select(F.col("source").alias("s"), (F.col("source_blocks") * F.col("block")).alias("source_words")), F.col("source").eqNullSafe(F.col("s")), "left").drop("s"), "mix-sources")
 
     by_cell = cells.join(quotas.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    parts = apportion(by_cell.select("source", "shard", "cell_size", "source_blocks"), ["source"], ["shard"], "cell_size", "source_blocks", "quota")
-    parts = stored(parts.select(F.col("source").alias("s"), F.col("shard").alias("h"), "cell_size", (F.col("quota") * block).alias("quota")), "mix-quotas")
+    parts = apportion(by_cell.select("source", "shard", "cell_size", "source_words"), ["source"], ["shard"], "cell_size", "source_words", "quota")
+    parts = stored(parts.select(F.col("source").alias("s"), F.col("shard").alias("h"), "cell_size", "quota"), "mix-quotas")
 
     queue = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size").rowsBetween(*_UP_TO_HERE)
     placed = sizes.withColumn("end", F.sum("size").over(queue))

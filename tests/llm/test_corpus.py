@@ -115,6 +115,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(table.limit(0), [1]).count() == 0
 
 
+def test_small_sources_meet_targets_in_a_large_table(spark):
+    table = spark.range(100_000).selectExpr("id as doc_id", "'w w' as text", "'large' as source")
+    table = table.unionByName(spark.range(200).selectExpr("-id as doc_id", "repeat('w ', 20) as text", "'small' as source"))
+    table = table.unionByName(spark.range(2).selectExpr("id as doc_id", "repeat('w ', 10) as text", "'tiny' as source"))
+    for share, weights, part in ((1.5, [1, 1, 1], 2), (0.4, [200_000, 4000, 20], 0.4)):
+        rows = mixing.mix(table, weights, share=share).where("source <> 'large'").collect()
+        for source, size in (("small", 4000), ("tiny", 20)):
+            own = [r for r in rows if r.source == source]
+            assert abs(own[0].target - part * size) < 0.01 * size
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 0.02 * own[0].target + 1
+        # Most documents are taken whole or not at all, so that whole documents meet the target too.
+        assert abs(sum(round(r.taken / r.size) * r.size for r in rows if r.source == "small") - part * 4000) <= 200
+
+
 def test_hilbert_curve_takes_single_steps():
     for dims, bits in ((2, 4), (3, 3)):
         points = np.stack(np.meshgrid(*[np.arange(2**bits)] * dims)).reshape(dims, -1)
