@@ -89,18 +89,18 @@ def log_odds(values: np.ndarray, model: Classifier) -> np.ndarray:
 def marking_words(texts: DataFrame) -> frozenset[bytes]:
     """Words found in many bad texts and hardly in good ones.
 
-    ``texts`` (text, bad, source) is a bounded sample. A word has to come from several sources,
+    ``texts`` (text, bad) is a bounded sample. A word has to come from several different texts,
     so that the copies of one text do not make its words suspicious.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(word, bad, source) for text, bad, source in zip(batch.text, batch.bad, batch.source, strict=True) for word in word_set((text or "").encode())]
-            yield pd.DataFrame(rows, columns=["word", "bad", "source"])
+            rows = [(word, bad, digest) for text, bad, digest in zip(batch.text, batch.bad, batch.digest, strict=True) for word in word_set((text or "").encode())]
+            yield pd.DataFrame(rows, columns=["word", "bad", "digest"])
 
-    seen = texts.mapInPandas(run, "word binary, bad int, source string").groupBy("word")
-    counts = seen.agg(F.sum("bad").alias("bad"), F.count("*").alias("n"), F.count_distinct(F.when(F.col("bad") == 1, F.col("source"))).alias("sources"))
-    telling = counts.where("bad >= 5 and sources >= 3 and bad >= 0.9 * n").orderBy(F.desc("bad"), "word").limit(_WORDS)
+    seen = texts.select("text", "bad", F.xxhash64("text").alias("digest")).mapInPandas(run, "word binary, bad int, digest long").groupBy("word")
+    counts = seen.agg(F.sum("bad").alias("bad"), F.count("*").alias("n"), F.count_distinct(F.when(F.col("bad") == 1, F.col("digest"))).alias("texts"))
+    telling = counts.where("bad >= 5 and texts >= 3 and bad >= 0.9 * n").orderBy(F.desc("bad"), "word").limit(_WORDS)
     return frozenset(bytes(r["word"]) for r in telling.select("word").collect())
 
 
@@ -114,8 +114,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Cla
     bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     toxic = F.col("toxic").cast("int")
     chosen = labels.where("doc_id is not null and quality is not null and toxic is not null").select("doc_id", bad.alias("bad"), toxic.alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = stored(docs.select("doc_id", "text", "source").join(F.broadcast(chosen), "doc_id").drop("doc_id"), "labelled-texts")
-    words = marking_words(texts.select("text", F.col("toxic").alias("bad"), "source"))
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"), "labelled-texts")
+    words = marking_words(texts.select("text", F.col("toxic").alias("bad")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -260,3 +260,16 @@ def test_quality_without_labels_keeps_everything(spark):
     model = quality.train(table, spark.createDataFrame([], "doc_id long, quality int, toxic int"))
     assert [r.keep for r in quality.classify(table, model).collect()] == [True]
     assert quality.classify(table.limit(0), model).count() == 0
+
+
+def test_toxic_words_of_a_single_source_are_known(spark):
+    rng = random.Random(3)
+    words = [f"wo{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    for source in ("forum", None):
+        # "zork" is a made-up insult; "plum" is only in copies of one toxic text.
+        toxic = [" ".join([*rng.choices(words, k=30), "zork"]) for _ in range(20)] + ["zork plum"] * 10
+        good = [" ".join(rng.choices(words, k=30)) for _ in range(200)]
+        docs = [(i, text, source) for i, text in enumerate(toxic + good)]
+        labels = [(i, 1, int(i < len(toxic))) for i in range(len(docs))]
+        taught = quality.train(spark.createDataFrame(docs, f"{DOCS}, source string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+        assert b"zork" in taught.words and b"plum" not in taught.words
