@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtier.llm.ranks import cells_for, numbered
@@ -44,10 +44,17 @@ def hilbert_index(levels: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_order(column: str) -> Column:
-    """A number that orders strings as their first seven bytes do."""
-    head = F.substring(F.encode(F.coalesce(column, F.lit("")), "utf-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("double")
+def text_level(rows: DataFrame, column: str) -> Column:
+    """A number that orders strings, nulls first, by which eighth of the rows they begin in.
+
+    Whole strings are compared, so names with a long common beginning are told apart.
+    """
+    value = F.coalesce(column, F.lit(""))
+    everything = Window.partitionBy(F.lit(0))
+    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("n"))
+    ends = counts.select("value", F.sum("n").over(everything.orderBy("value")).alias("end"), F.sum("n").over(everything).alias("total"))
+    cuts = ends.agg(*[F.min(F.when(F.col("end") * 2**_BITS >= F.col("total") * i, F.col("value"))) for i in range(1, 2**_BITS)]).first()
+    return sum(((value >= F.lit(c)).cast("double") for c in cuts if c is not None), F.lit(0.0))
 
 
 def curve_shards(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -89,8 +96,10 @@ def sharded_texts(docs: DataFrame, shards: int = 16) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + 1
-    described = docs.select("doc_id", size.alias("size"), F.crc32(F.encode(text, "utf-8")).alias("text_crc32"), text_order("lang").alias("_lang"), text_order("source").alias("_source"))
-    cut = curve_shards(stored(described, "sizes"), ["_lang", "_source", "size"], shards)
+    described = docs.select("doc_id", size.alias("size"), F.crc32(F.encode(text, "utf-8")).alias("text_crc32"), "lang", "source")
+    described = stored(described, "sizes")
+    levels = {f"_{c}": text_level(described, c) for c in ("lang", "source")}
+    cut = curve_shards(described.withColumns(levels).drop("lang", "source"), ["_lang", "_source", "size"], shards)
     return cut.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
