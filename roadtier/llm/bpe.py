@@ -26,6 +26,13 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def byte_ranks(definition: dict) -> dict[bytes, int]:
+    """The ids of all tokens but special ones, by the bytes they stand for."""
+    special = {t["content"] for t in definition["added_tokens"]}
+    of = {c: b for b, c in enumerate(byte_symbols())}
+    return {bytes(of[c] for c in token): i for token, i in definition["model"]["vocab"].items() if token not in special}
+
+
 class MergeTable:
     """Merge ranks and special strings of one vocabulary file."""
 

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtier.llm.bpe import WORDS, Remembered, byte_symbols, vocabulary_path
+from roadtier.llm.bpe import WORDS, Remembered, byte_ranks, vocabulary_path
 from roadtier.llm.ranks import cells_for, numbered
 from roadtier.llm.storage import documents, stored
 
@@ -40,9 +40,7 @@ def encoder(definition: str):
 
     data = json.loads(definition)
     special = {t["content"]: t["id"] for t in data["added_tokens"]}
-    of = {c: b for b, c in enumerate(byte_symbols())}
-    ranks = {bytes(of[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS.pattern, mergeable_ranks=byte_ranks(data), special_tokens=special)
 
     def ids(text: str) -> bytes:
         return array("I", encoding.encode(text, allowed_special="all")).tobytes()
