@@ -82,8 +82,8 @@ class Tokenizers:
         """Ids and sizes by the first and by the second vocabulary; None where the second does
         not spell the word out as it stands."""
         a = self.first.encode_ordinary(word)
-        # The second puts a space of its own before the text.
-        b = self.second.encode(word[1:]) if word[0] == " " else self.second.encode(word)[1:]
+        # The second puts a space of its own before a text, unless that is empty.
+        b = [self.second.piece_to_id("▁")] if word == " " else self.second.encode(word[1:]) if word[0] == " " else self.second.encode(word)[1:]
         spelled = [self.spelled[i] for i in b]
         if b"".join(spelled) != word.encode():
             return None
