@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadtier.llm.storage import stored
 
 
-def _signature(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _signed(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The stored links, and their number and checksum, taken while they are written."""
+    seen = Observation()
+    checksum = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("checksum")
+    links = stored(edges.observe(seen, F.count(F.lit(1)).alias("n"), checksum), "links")
+    return links, (seen.get.get("n", 0), seen.get.get("checksum"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,16 +26,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Self-links name a node without linking it. Null ends are left out.
     """
     named = edges.select("a", "b").where("a is not null and b is not null")
-    links = stored(named.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links, now = _signed(named.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
-    while (now := _signature(links)) != before:
+    while now[0] and now != before:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        links = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = links.groupBy("a").agg(F.min("b").alias("low"))
-        down = links.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = stored(low.select("a", F.col("low").alias("b")).unionByName(down).distinct(), "links")
+        down = links.join(low.hint("merge"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links, now = _signed(low.select("a", F.col("low").alias("b")).unionByName(down).distinct())
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     alone = named.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
     linked = links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
