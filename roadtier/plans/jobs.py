@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadtier import session
 from roadtier.operators import incidents, layout, lookup, weather
-from roadtier.plans import accounting, feed_reports, reports, tiers
+from roadtier.plans import accounting, feed_reports, merging, reports, tiers
 from roadtier.sources import feed, tables
 from roadtier.sources.schema import GOLD_COLUMNS, RECORD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 
@@ -77,6 +77,14 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_tier(spark, out, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
+def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Silver from the delivered records, merge the landing feed into it, and return the changes."""
+    store = merging.SilverStore(session.job_folder(spark, data_dir, "merged"))
+    merging.build(incidents.as_bronze(records(spark, data_dir)), store)
+    landed = feed_lines(spark, data_dir).where(F.col("file_path").endswith(".csv"))
+    return merging.merge(spark, incidents.as_bronze(feed.parse_lines(landed)), store)
+
+
 def gold_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Gold tier from Silver rows and return it as written."""
     out = session.job_folder(spark, data_dir, "gold")

@@ -98,7 +98,23 @@ def job_folder(spark: SparkSession, data_dir: str, tier: str) -> str:
 
 def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose Spark write finished (they hold ``_SUCCESS``)."""
-    hpath, fs = _fs(spark, f"{pattern}/_SUCCESS")
+    return matching_folders(spark, pattern, "_SUCCESS")
+
+
+def matching_folders(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """Folders matching ``pattern`` that hold a file named ``marker``."""
+    hpath, fs = _fs(spark, f"{pattern}/{marker}")
     found = fs.globStatus(hpath) or []
     return sorted(str(st.getPath().getParent().toString()) for st in found)
 
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, replacing one of that name."""
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself during this call."""
+    hpath, fs = _fs(spark, folder)
+    fs.delete(hpath, True)

@@ -51,6 +51,13 @@ def write_partitioned_tier(
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, keys: list[str] | None = None) -> None:
+    """Replace those partitions of a tier that ``df`` has rows of; all others keep their files."""
+    keys = keys or TIER_PARTITIONS
+    writer = layout.cluster_by_keys(df, keys).write.mode("overwrite").partitionBy(*keys)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def write_flat_tier(df: DataFrame, path: str, rows_per_file: int | None = None) -> None:
     """Replace a tier with unpartitioned Parquet, files sized by adaptive execution.
 
