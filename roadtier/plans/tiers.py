@@ -12,9 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadtier.operators import incidents
-from roadtier.sources import feed, tables
+from roadtier.operators import incidents, layout
+from roadtier.sources import compaction, feed, tables
 from roadtier.sources.schema import BRONZE_COLUMNS, GOLD_COLUMNS
+from roadtier.streaming import ingest
 
 log = logging.getLogger(__name__)
 
@@ -82,3 +83,15 @@ def build_gold(silver: DataFrame, gold_dir: str, rows_per_file: int | None = Non
     counts = dict(obs.get)
     log.info("gold wrote %s rows, %d columns", counts.get("rows"), len(GOLD_COLUMNS))
     return TierReport("gold", gold_dir, counts, len(GOLD_COLUMNS))
+
+
+def compact_tiers(spark: SparkSession, stream_bronze_dir: str, gold_dir: str) -> DataFrame:
+    """Bring the files of stream Bronze, month by month, and of Gold near their row targets.
+
+    Returns one row per month of stream Bronze and one for Gold: tier, year, month, rows, files_before
+    and files_after. Read the tiers through ``compaction.read`` afterwards.
+    """
+    bronze = compaction.compact(spark, stream_bronze_dir, ingest.STREAM_BRONZE_SCHEMA, layout.BRONZE_ROWS_PER_FILE, tables.TIER_PARTITIONS)
+    gold = compaction.compact(spark, gold_dir, spark.read.parquet(gold_dir).schema, layout.GOLD_ROWS_PER_FILE, [], append_only=False)
+    rows = [("stream_bronze", *r) for r in bronze] + [("gold", None, None, *r) for r in gold]
+    return spark.createDataFrame(rows, "tier string, year int, month int, rows bigint, files_before bigint, files_after bigint")

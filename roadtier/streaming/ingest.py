@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtier.operators import incidents
-from roadtier.sources import feed
+from roadtier.sources import compaction, feed
 from roadtier.sources.schema import RECORD_FIELDS, RECORD_SCHEMA, RECORD_TEXT_SCHEMA, STREAM_BRONZE_COLUMNS
 
 WATERMARK_DELAY = "1 hour"
@@ -86,8 +86,8 @@ def start_bronze_stream(
 
 
 def read_stream_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Committed rows of a stream Bronze folder, columns in stored order."""
-    return spark.read.schema(STREAM_BRONZE_SCHEMA).parquet(bronze_dir).select(*STREAM_BRONZE_COLUMNS)
+    """Committed rows of a stream Bronze folder, compacted or not, columns in stored order."""
+    return compaction.read(spark, bronze_dir, STREAM_BRONZE_SCHEMA).select(*STREAM_BRONZE_COLUMNS)
 
 
 def file_lineage(stream_bronze: DataFrame, landing_dir: str) -> DataFrame:
