@@ -16,9 +16,13 @@ A field that does not parse is null; the record is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from roadtier.sources.schema import FEED_HEADER, RECORD_COLUMNS, RECORD_FIELDS, RECORD_TEXT_SCHEMA
 
@@ -138,28 +142,38 @@ def recover_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_landing_text(
-    spark: SparkSession, landing_dir: str, csv_only: bool = True
-) -> DataFrame:
-    """Landing CSV files as 45 text fields plus ``source_file`` (the file's URI).
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file. A task reads its pieces of files one after the other."""
+    last = None
+    for batch in batches:
+        files, starts = batch.column("source_file").to_pylist(), batch.column("start").to_pylist()
+        pieces = list(zip(files, starts, strict=True))
+        keep = [start > 0 or piece == before for piece, start, before in zip(pieces, starts, [last, *pieces[:-1]], strict=True)]
+        last = pieces[-1] if pieces else last
+        yield batch.select(["line", "source_file"]).filter(pa.array(keep, pa.bool_()))
+
 
-    Subfolders are searched; with ``csv_only`` only names ending in ``.csv`` are
-    read, so files still being written (``.csv.tmp``) are left for a later run.
+def landing_text(reader: DataFrameReader | DataStreamReader, landing_dir: str, csv_only: bool = True) -> DataFrame:
+    """Landing files as 45 text fields plus ``source_file`` (the file's URI), in batch or as a stream.
+
+    Files are read line by line, so their records are those of a line table: the first line is the
+    header, even if it is blank, and only empty lines are skipped. Spark's CSV source would take the
+    first line with text for the header and skip lines of spaces. Subfolders are searched; with
+    ``csv_only`` only names ending in ``.csv`` are read, so files still being written
+    (``.csv.tmp``) are left for a later run.
     """
-    reader = (
-        spark.read.schema(RECORD_TEXT_SCHEMA)
-        .options(header=True, recursiveFileLookup=True, **CSV_OPTIONS)
-    )
+    reader = reader.options(recursiveFileLookup=True, lineSep="\n")
     if csv_only:
         reader = reader.option("pathGlobFilter", "*.csv")
-    df = reader.csv(landing_dir)
-    return df.select(*RECORD_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
+    meta = F.col("_metadata")
+    lines = reader.text(landing_dir).select(F.col("value").alias("line"), meta["file_path"].alias("source_file"), meta["file_block_start"].alias("start"))
+    body = lines.mapInArrow(_without_first_lines, "line string, source_file string").withColumn("line", without_trailing_cr(F.col("line")))
+    return body.where(F.col("line") != "").select(split_text_fields(F.col("line")).alias("f"), "source_file").select("f.*", "source_file")
 
 
 def read_landing_records(spark: SparkSession, landing_dir: str, csv_only: bool = True) -> DataFrame:
     """Typed records of the landing CSV files (45 columns), header line skipped."""
-    text = read_landing_text(spark, landing_dir, csv_only)
-    return text.select(*[typed_field(F.col(n), t).alias(n) for n, _, t in RECORD_FIELDS])
+    return landing_text(spark.read, landing_dir, csv_only).select(*typed_record())
 
 
 def header_mismatches(lines: DataFrame, expected: str = FEED_HEADER) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadtier.operators import incidents
 from roadtier.sources import compaction, feed
-from roadtier.sources.schema import RECORD_FIELDS, RECORD_SCHEMA, RECORD_TEXT_SCHEMA, STREAM_BRONZE_COLUMNS
+from roadtier.sources.schema import RECORD_SCHEMA, STREAM_BRONZE_COLUMNS
 
 WATERMARK_DELAY = "1 hour"
 TRIGGER_INTERVAL = "30 seconds"
@@ -43,17 +43,12 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     file's URI) and the calendar keys; declares the one-hour event-time watermark.
     Nothing stateful follows, so late rows are kept.
     """
-    text = (
-        spark.readStream.schema(RECORD_TEXT_SCHEMA)
-        .options(header=True, recursiveFileLookup=True, **feed.CSV_OPTIONS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .csv(landing_dir)
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
+    text = feed.landing_text(reader, landing_dir, csv_only=False)
     typed = text.select(
-        *[feed.typed_field(F.col(n), t).alias(n) for n, _, t in RECORD_FIELDS],
+        *feed.typed_record(),
         F.current_timestamp().alias("ingestion_timestamp"),
-        F.col("_metadata.file_path").alias("source_file"),
+        "source_file",
     )
     bronze = incidents.with_calendar(typed).select(*STREAM_BRONZE_COLUMNS)
     return bronze.withWatermark("start_time", WATERMARK_DELAY)
