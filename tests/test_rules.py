@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import random
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from roadtier.functions import features as fx
@@ -22,18 +21,14 @@ def test_record_schema():
     assert types["start_time"] == "timestamp"
 
 
-def test_keep_first_per_key_drops_exact_repeat(spark):
-    df = spark.createDataFrame([("A-71", "ice"), ("A-90", "fog"), ("A-71", "ice"), ("A-71", "ice")], "id string, value string")
-    out = quality.keep_first_per_key(df, "id", [F.col("value")])
-    assert sorted(out.collect()) == [Row(id="A-71", value="ice"), Row(id="A-90", value="fog")]
-
-
-def test_range_filter_keeps_one_of_three(spark):
-    df = spark.createDataFrame(
-        [("A-5", 0, 33.5, -112.1), ("A-6", 3, 47.6, -122.3), ("A-7", 4, 12.0, 181.5)],
-        "id string, severity int, start_lat double, start_lng double",
-    )
-    assert [r.id for r in quality.range_filter(df, incidents.VALID_RANGES).collect()] == ["A-6"]
+def test_first_row_of_each_key(spark):
+    """Random keys and values, null ones too: the lowest value of each key stays, nulls first."""
+    rng = random.Random(11)
+    rows = [(rng.choice([None, "", "k", "l", "m"]), rng.choice([None, *range(5)])) for _ in range(200)]
+    out = quality.keep_first_per_key(spark.createDataFrame(rows, "k string, v int").repartition(4), "k", [F.col("v")])
+    lowest = {k: min((v for key, v in rows if key == k), key=lambda v: (v is not None, v)) for k, _ in rows}
+    got = [tuple(r) for r in out.collect()]
+    assert len(got) == len(lowest) and dict(got) == lowest
 
 
 def test_range_bounds_inclusive(spark):
@@ -43,11 +38,13 @@ def test_range_bounds_inclusive(spark):
     assert sorted((r.severity, r.start_lat) for r in kept) == [(1, 0.0), (2, -90.0), (2, 90.0), (4, 0.0)]
 
 
-def test_trim_and_upper(spark):
-    df = spark.createDataFrame([(" Baton Rouge   ", "la "), ("\tTab ", " ca ")], "city string, state string")
-    out = incidents.clean(df).collect()
-    assert (out[0].city, out[0].state) == ("Baton Rouge", "LA")
-    assert (out[1].city, out[1].state) == ("\tTab", "CA")
+def test_only_spaces_at_the_ends_are_trimmed(spark):
+    """In every address column; codes are upper-cased, other text keeps its case."""
+    ends = {"  q x ": "q x", "\tq ": "\tq", " \u00a0q": "\u00a0q", "   ": "", "q\n ": "q\n"}
+    df = spark.createDataFrame([(raw,) * len(incidents.TRIMMED_TEXT) for raw in ends], ", ".join(f"{c} string" for c in incidents.TRIMMED_TEXT))
+    for row, kept in zip(incidents.clean(df).collect(), ends.values(), strict=True):
+        for column, value in row.asDict().items():
+            assert value == (kept.upper() if column in incidents.UPPER_CODES else kept), column
 
 
 def test_required_values_nan_and_empty_id(spark):
@@ -96,11 +93,13 @@ def test_dedup_precedes_range_check(spark):
     assert got == {"A-2": 3, "A-3": 3}
 
 
-def test_time_features_sunday_afternoon(spark):
-    df = spark.createDataFrame([(dt.datetime(2022, 7, 31, 17, 5),)], "start_time timestamp")
-    r = df.select(fx.hour_of_day().alias("h"), fx.day_of_week().alias("d"),
-                  fx.is_weekend().alias("w"), fx.is_rush_hour().alias("r")).first()
-    assert (r.h, r.d, r.w, r.r) == (17, 1, 1, 1)
+def test_time_features_of_every_hour_of_a_week(spark):
+    hours = [dt.datetime(2023, 2, 26) + dt.timedelta(hours=h, minutes=59) for h in range(7 * 24)]
+    features = [fx.hour_of_day(), fx.day_of_week(), fx.is_weekend(), fx.is_rush_hour()]
+    got = spark.createDataFrame([(t,) for t in hours], "start_time timestamp").select("start_time", *features).collect()
+    for t, hour, day, weekend, rush in map(tuple, got):
+        assert (hour, day) == (t.hour, t.isoweekday() % 7 + 1)
+        assert (weekend, rush) == (int(t.isoweekday() > 5), int(t.hour in {7, 8, 9, 16, 17, 18, 19}))
 
 
 def test_rush_hour_boundaries(spark):
@@ -111,13 +110,15 @@ def test_rush_hour_boundaries(spark):
     assert got == [0, 1, 1, 0, 0, 1, 1, 0]
 
 
-def test_weather_flags(spark):
-    df = spark.createDataFrame(
-        [(104.5, 1.9, 41.0), (58.0, 6.0, 8.0), (32.0, 2.0, 30.0), (100.0, None, None), (None, None, None)],
-        "temperature_f double, visibility_mi double, wind_speed_mph double",
-    )
-    got = [tuple(r) for r in df.select(fx.extreme_temp(), fx.poor_visibility(), fx.heavy_wind()).collect()]
-    assert got == [(1, 1, 1), (0, 0, 0), (0, 0, 0), (0, 0, 0), (0, 0, 0)]
+def test_weather_flags_on_both_sides_of_their_limits(spark):
+    cases = {
+        "temperature_f": (fx.extreme_temp(), {31.99: 1, 32.0: 0, 100.0: 0, 100.01: 1, None: 0}),
+        "visibility_mi": (fx.poor_visibility(), {0.0: 1, 1.99: 1, 2.0: 0, None: 0}),
+        "wind_speed_mph": (fx.heavy_wind(), {30.0: 0, 30.01: 1, None: 0}),
+    }
+    for column, (flag, expected) in cases.items():
+        df = spark.createDataFrame([(v,) for v in expected], f"{column} double")
+        assert dict(map(tuple, df.select(column, flag).collect())) == expected, column
 
 
 def test_zero_fill_makes_missing_weather_extreme(spark):
