@@ -15,6 +15,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("set TOKENIZER_DIR to the folder with the vocabulary files, or pass the path of one")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -75,14 +77,21 @@ class MergeTable:
 
 
 class Remembered(dict):
-    """Results of ``compute`` by argument, forgotten all at once beyond ``most`` entries."""
+    """Results of ``compute`` by argument, forgotten all at once beyond about ``most`` bytes.
 
-    def __init__(self, compute: Callable, most: int = 1_000_000) -> None:
-        self.compute, self.most = compute, most
+    Long arguments are computed each time: they seldom come back, and would fill the memory of texts
+    that have few spaces.
+    """
+
+    def __init__(self, compute: Callable, most: int = 1 << 28) -> None:
+        self.compute, self.most, self.held = compute, most, 0
 
     def __missing__(self, key: str):
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = value = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= 64:
+            if self.held >= self.most:
+                self.clear()
+                self.held = 0
+            self[key] = value
+            self.held += 200 + 8 * len(key)  # both objects and the entry
         return value
-

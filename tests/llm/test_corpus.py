@@ -39,6 +39,17 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encode(text or ""), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_remembered_results_stay_bounded():
+    calls = []
+    known = bpe.Remembered(lambda key: calls.append(key) or len(key), most=10_000)
+    for i in range(2000):
+        assert known[f"part {i}"] == len(f"part {i}")
+        assert known["x" * 65] == 65
+        assert len(known) <= 50
+    assert calls.count("x" * 65) == 2000
+    assert known["again"] == known["again"] and calls.count("again") == 1
+
+
 def test_bins_hold_every_piece_once():
     rng = random.Random(4)
     for capacity in (10, 24, 200):
