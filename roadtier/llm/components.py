@@ -2,17 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadtier.llm.storage import stored
 
+_LINKS_AT_ONCE = 500_000
+
+
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect the same nodes: each node with the smallest of its component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        low = np.minimum(root[left], root[right])
+        np.minimum.at(root, np.concatenate([root[left], root[right]]), np.concatenate([low, low]))
+        while (root != root[root]).any():
+            root = root[root]
+    hung = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[hung], nodes[root[hung]]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links that lie in one task, so many at a time, by stars."""
+    held: list[pa.RecordBatch] = []
+
+    def stars() -> pa.RecordBatch:
+        ends = [np.concatenate([x.column(i).to_numpy() for x in held]) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in star_links(*ends)], names=["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(len(x) for x in held) >= _LINKS_AT_ONCE:
+            yield stars()
+            held = []
+    if held:
+        yield stars()
+
 
 def _signed(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """The stored links, and their number and checksum, taken while they are written."""
     seen = Observation()
     checksum = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("checksum")
-    links = stored(edges.observe(seen, F.count(F.lit(1)).alias("n"), checksum), "links")
+    stars = edges.mapInArrow(_contract, "a long, b long")
+    links = stored(stars.observe(seen, F.count(F.lit(1)).alias("n"), checksum), "links")
     return links, (seen.get.get("n", 0), seen.get.get("checksum"))
 
 
@@ -21,8 +59,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``root`` is the smallest node of the component. Each pass hangs the neighbours of a node
     below its smallest neighbour, first the larger neighbours and then the smaller ones, until
-    every component is a star. The number of links never grows, a node with very many links is
-    reduced by a partial aggregate, and nothing is gathered on the driver but a checksum.
+    every component is a star. Before links are written, each task joins up those it holds, which
+    saves most passes. The number of links never grows, a node with very many links is reduced by
+    a partial aggregate, and nothing is gathered on the driver but a checksum.
     Self-links name a node without linking it. Null ends are left out.
     """
     named = edges.select("a", "b").where("a is not null and b is not null")
