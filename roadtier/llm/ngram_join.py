@@ -188,12 +188,13 @@ def _tiles(ordered: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     A small block is one tile. A larger one is cut by set size, in bands so wide that similar
     sets lie in the same or in neighbouring bands, and each band into cells; two cells make a tile.
     """
-    rows = ordered.join(blocks.withColumnRenamed("root", "block"), "node")
+    blocks = stored(blocks.withColumnRenamed("root", "block"), "blocks")
     band = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9).cast("int")
-    sizes = blocks.groupBy(F.col("root").alias("block")).agg(F.count("*").alias("members"))
-    rows = rows.join(sizes, "block").withColumn("band", F.when(F.col("members") <= _TILE, F.lit(0)).otherwise(band))
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("members"))
+    placed = ordered.select("node", "n").join(blocks, "node").join(sizes, "block")
+    placed = stored(placed.select("node", "block", F.when(F.col("members") <= _TILE, F.lit(0)).otherwise(band).alias("band")), "bands")
     halves = F.when(F.count("*") <= _TILE, 1).otherwise(F.ceil(F.count("*") * 2 / _TILE))
-    cells = rows.groupBy("block", "band").agg(halves.cast("int").alias("cells"))
+    cells = stored(placed.groupBy("block", "band").agg(halves.cast("int").alias("cells")), "cells")
     near = (
         cells.select("block", "band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("other"))
         .join(cells.select("block", F.col("band").alias("other"), F.col("cells").alias("others")), ["block", "other"])
@@ -204,8 +205,9 @@ def _tiles(ordered: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     partners = F.flatten(
         F.transform("near", lambda x: F.transform(F.sequence(F.lit(0), x["others"] - 1), lambda c: F.struct(x["other"].alias("band"), c.alias("cell"))))
     )
-    dealt = rows.join(cells, ["block", "band"]).join(near, ["block", "band"]).select("block", "node", "n", "tokens", "dfs", own.alias("own"), F.explode(partners).alias("partner"))
-    return dealt.select("block", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"), "node", "n", "tokens", "dfs")
+    dealt = placed.join(cells, ["block", "band"]).join(near, ["block", "band"]).select("block", "node", own.alias("own"), F.explode(partners).alias("partner"))
+    tiles = dealt.select("block", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"), "node")
+    return tiles.join(ordered, "node")
 
 
 def similar_pairs(n: np.ndarray, tokens: list[np.ndarray], dfs: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -284,12 +286,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     docs = docs.select("doc_id", "text")
     described = stored(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, node long"), "sets")
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_id"))
+    nodes = stored(described.where("n_shingles > 0").groupBy("node").agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_id")), "nodes")
     ordered, blocks = _blocks(stored(_shared_sets(docs, nodes, width, percent), "shared-sets"), percent)
     links = _tiles(ordered, blocks, percent).groupBy("block", "low", "high").applyInPandas(_compare(percent), "a long, b long")
-    groups = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Only linked sets take part; all others are a group of their own.
+    groups = stored(connected_components(links).join(nodes, "node"), "groups")
     firsts = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = groups.join(firsts, "root").select("node", "component_id")
+    found = nodes.join(groups.join(firsts, "root").select("node", "component_id"), "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return described.join(found, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 

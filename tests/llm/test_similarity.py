@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from roadtier.llm import exact_dedup, fuse_filter, near_vectors, ngram_join
-from roadtier.llm.components import connected_components
+from roadtier.llm.components import connected_components, star_links
 
 
 def _sets(texts, width):
@@ -85,6 +85,17 @@ def test_long_chain_is_one_component(spark):
     assert got == {i: 0 for i in range(201)} | {900: 900, 901: 900, 950: 950}
 
 
+@pytest.mark.parametrize("n, m", [(400, 150), (400, 390), (50, 600), (2, 1)])
+def test_star_links_keep_components(n, m):
+    rng = np.random.default_rng(n + m)
+    ends = rng.integers(0, n, (2, m)) * 7 - 900
+    a, b = star_links(*ends)
+    want = _components(np.unique(ends).tolist(), ends.T.tolist())
+    assert dict(zip(a.tolist(), b.tolist(), strict=True)) == {k: v for k, v in want.items() if k != v}
+    path = np.arange(5000)
+    assert (star_links(path[1:], path[:-1])[1] == 0).all()
+
+
 def test_fuse_filter_never_misses():
     rng = np.random.default_rng(3)
     for n in (1, 2, 50, 5000):
