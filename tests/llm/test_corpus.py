@@ -246,6 +246,39 @@ def test_phones_in_brackets_and_dates_with_times(spark):
     assert [r.text for r in rows[5:]] == [f"{day}T00:00:00", f"at {day}T00:00:00Z."]
 
 
+def test_pseudonyms_of_less_common_forms(spark):
+    # Made-up values.
+    forms = {
+        "call 5558675309 now": r"call \d{10} now", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "ssn 123 45 6789": r"ssn \d{3} \d\d \d{4}",
+        "born 29.02.1984.": r"born \d\d\.\d\d\.\d{4}\.", "at 2001:db8::1, up": r"at 2001:db8(:[0-9a-f]{4}){6}, up",
+        "josé@x.example.org": r"user-\w+@example\.invalid", "912-70-1234": r"9\d\d-\d\d-\d{4}",
+    }
+    kept = ["000-12-3456", "666-12-3456", "123-00-4567", "123-45-0000", "12:30:45 std::abc", "at 1700000000", "100 20 3000", "version 10.20.3000"]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*forms, *kept])], f"{DOCS}, _cards string")
+    found = pseudonyms.pseudonymise(table, "key")
+    rows = found.orderBy("doc_id").collect()
+    assert found.columns == ["doc_id", "text", "_cards", "n_replaced"] and {r._cards for r in rows} == {"x"}
+    for (old, form), r in zip(forms.items(), rows, strict=False):
+        assert r.text != old and re.fullmatch(form, r.text) and r.n_replaced == 1, r.text
+    assert [(r.text, r.n_replaced) for r in rows[len(forms) :]] == [(t, 0) for t in kept]
+
+
+def test_social_security_pseudonyms_are_valid_and_distinct(spark):
+    area = "lpad(if(id % 898 < 665, id % 898 + 1, id % 898 + 2), 3, '0')"
+    table = spark.range(20000).selectExpr("id as doc_id", f"concat({area}, '-', lpad(id % 99 + 1, 2, '0'), '-', lpad(id % 9999 + 1, 4, '0')) as text")
+    new = [r.text for r in pseudonyms.pseudonymise(table, "key").collect()]
+    assert len(set(new)) == 20000
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in new)
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    found = pseudonyms.pseudonymise(spark.createDataFrame([(1, "212-555-0142")], DOCS), "a made-up key")
+    found.collect()
+    found.explain("extended")
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "a made-up key" not in plan and "a made-up key".encode().hex() not in plan.lower()
+
+
 def test_pseudonyms_never_merge_values(spark):
     table = spark.range(5000).selectExpr("id as doc_id", "concat('1.2.', id div 256, '.', id % 256) as text")
     assert pseudonyms.pseudonymise(table, "key").select("text").distinct().count() == 5000
