@@ -32,7 +32,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of this input, read from its stored tier.
 
-    The tier is built once per input (size, files, modification time) and per
+    The tier is built once per input (its files' names, sizes and times) and per
     version of the rules, in the shared folder, and then read by every report:
     readers prune columns at the scan and repeat no deduplication. A tier counts
     only once its write has committed; an unfinished attempt is ignored, never

@@ -1,4 +1,8 @@
-"""The whole batch chain: landing files to Bronze, Silver and Gold, then the model on request."""
+"""The whole batch chain: landing files to Bronze, Silver and Gold, then the model on request.
+
+Every tier is replaced only once its new version is complete. A run that fails midway leaves the tier
+it was writing, and all later ones, as they were, and can simply be started again.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtier import session
 from roadtier.plans import models, tiers
-from roadtier.sources import tables
-from roadtier.sources.schema import BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_SCHEMA
+from roadtier.sources import tables, versions
+from roadtier.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+
+
+def read_tier(spark: SparkSession, tier_root: str, tier: str) -> DataFrame:
+    """The last complete version of 'bronze', 'silver' or 'gold'."""
+    version = versions.current(spark, f"{tier_root}/{tier}")
+    if version is None:
+        raise FileNotFoundError(f"no complete {tier} tier below {tier_root}")
+    # Gold is one folder of files, which hold their own schema even without rows.
+    schema, columns = {"bronze": (BRONZE_SCHEMA, BRONZE_COLUMNS), "silver": (SILVER_SCHEMA, SILVER_COLUMNS), "gold": (None, GOLD_COLUMNS)}[tier]
+    return tables.read_tier(spark, version, schema).select(*columns)
 
 
 def refresh_all(
@@ -23,11 +37,13 @@ def refresh_all(
     from a half-written earlier one. Returns the Gold tier as written.
     """
     session.pin_utc(spark)
-    bronze_dir, silver_dir, gold_dir = (f"{tier_root}/{t}" for t in ("bronze", "silver", "gold"))
-    tiers.write_bronze(spark, landing_dir, bronze_dir)
-    tiers.refine_to_silver(tables.read_tier(spark, bronze_dir, BRONZE_SCHEMA), silver_dir)
-    tiers.build_gold(tables.read_tier(spark, silver_dir, SILVER_SCHEMA), gold_dir)
-    gold = spark.read.parquet(gold_dir).select(*GOLD_COLUMNS)
+    with versions.new_version(spark, f"{tier_root}/bronze") as folder:
+        tiers.write_bronze(spark, landing_dir, folder)
+    with versions.new_version(spark, f"{tier_root}/silver") as folder:
+        tiers.refine_to_silver(read_tier(spark, tier_root, "bronze"), folder)
+    with versions.new_version(spark, f"{tier_root}/gold") as folder:
+        tiers.build_gold(read_tier(spark, tier_root, "silver"), folder)
+    gold = read_tier(spark, tier_root, "gold")
     if retrain:
         models.fit_and_save(gold, model_dir or f"{tier_root}/models/severity_model")
     return gold

@@ -7,6 +7,8 @@ write, so accounting costs no extra pass over the data.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +36,22 @@ def _count(name: str) -> F.Column:
     return F.count(F.lit(1)).alias(name)
 
 
+@contextmanager
+def _keeping_counts(spark: SparkSession) -> Iterator[None]:
+    """Let ``Observation`` report on writes without rows too.
+
+    Adaptive execution replaces a plan that turns out empty by an empty table, and loses the
+    counts observed in it.
+    """
+    setting, rule = "spark.sql.adaptive.optimizer.excludedRules", "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, f"{before},{rule}" if before else rule)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def write_bronze(
     spark: SparkSession, landing_dir: str, bronze_dir: str, rows_per_file: int | None = None
 ) -> TierReport:
@@ -45,7 +63,8 @@ def write_bronze(
     records = feed.read_landing_records(spark, landing_dir, csv_only=True)
     obs = Observation("bronze")
     bronze = incidents.as_bronze(records).observe(obs, _count("loaded"))
-    tables.write_partitioned_tier(bronze, bronze_dir, rows_per_file=rows_per_file)
+    with _keeping_counts(spark):
+        tables.write_partitioned_tier(bronze, bronze_dir, rows_per_file=rows_per_file)
     report = TierReport("bronze", bronze_dir, dict(obs.get), len(BRONZE_COLUMNS))
     log.info("bronze loaded %s rows into %s", report.counts.get("loaded"), bronze_dir)
     return report
@@ -63,7 +82,8 @@ def refine_to_silver(bronze: DataFrame, silver_dir: str) -> TierReport:
     unique = incidents.deduplicate(cleaned).observe(o_dedup, _count("n"))
     silver = incidents.validate(unique).withColumn("silver_processed_at", F.current_timestamp())
     silver = silver.observe(o_out, _count("n"))
-    tables.write_partitioned_tier(silver, silver_dir)
+    with _keeping_counts(bronze.sparkSession):
+        tables.write_partitioned_tier(silver, silver_dir)
     read, req, dedup, kept = (o.get["n"] for o in (o_in, o_req, o_dedup, o_out))
     counts = {
         "read": read, "required": req, "deduplicated": dedup, "kept": kept,
@@ -79,7 +99,8 @@ def build_gold(silver: DataFrame, gold_dir: str, rows_per_file: int | None = Non
     """Derive Gold features from Silver rows and replace the flat Gold tier."""
     obs = Observation("gold")
     gold = incidents.to_gold(silver).observe(obs, _count("rows"))
-    tables.write_flat_tier(gold, gold_dir, rows_per_file)
+    with _keeping_counts(silver.sparkSession):
+        tables.write_flat_tier(gold, gold_dir, rows_per_file)
     counts = dict(obs.get)
     log.info("gold wrote %s rows, %d columns", counts.get("rows"), len(GOLD_COLUMNS))
     return TierReport("gold", gold_dir, counts, len(GOLD_COLUMNS))

@@ -12,6 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -66,14 +67,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """Modification time of a path in milliseconds, through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,13 +74,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, path: str, salt: str = "") -> str:
-    """A short digest of a table's path, total size, file count and modification time
-    (plus ``salt``): two calls to the file system, however many files the table has."""
-    hpath, fs = _fs(spark, path)
-    summary = fs.getContentSummary(hpath)
-    changed = fs.getFileStatus(hpath).getModificationTime()
-    parts = [salt, path, summary.getLength(), summary.getFileCount(), changed]
-    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+    """A short digest of a table's path and of the name, size and modification time of each of its
+    files (plus ``salt``). Spark's tasks gather them; no file is read, and folders' own times, which
+    some stores don't keep, play no part."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    found = files.agg(F.count("*"), F.sum(one)).first()
+    return hashlib.sha1("|".join(map(str, [salt, path, *found])).encode()).hexdigest()[:16]
 
 
 def job_folder(spark: SparkSession, data_dir: str, tier: str) -> str:

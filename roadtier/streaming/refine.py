@@ -8,23 +8,33 @@ per batch id, replaced whole if the batch is re-run, so the changelog is exactly
 once. Readers take the latest version of each key and then apply the steps that
 must follow deduplication (range checks), so an id whose newest best copy is out
 of range disappears, as in batch Silver.
+
+The changelog grows with every batch. Compacting it writes current Silver into a snapshot
+beside it, numbered after the last batch it covers. Readers take the newest snapshot and the
+batches that came later. The stream itself never reads either: which copy is the best one of
+an id, in range or not, it knows from its state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from roadtier import session
 from roadtier.operators import incidents, quality
-from roadtier.sources.schema import BRONZE_COLUMNS, SILVER_COLUMNS
+from roadtier.sources import tables, versions
+from roadtier.sources.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from roadtier.streaming.ingest import MAX_FILE_AGE, STREAM_BRONZE_SCHEMA
 
 BATCH_COLUMN = "batch_no"  # folder names starting with "_" are hidden from readers
+CHANGE_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("silver_processed_at", T.TimestampType()), T.StructField(BATCH_COLUMN, T.LongType())])
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -79,12 +89,8 @@ def changelog_writer(
     return write
 
 
-def latest_versions(spark: SparkSession, changelog_dir: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
+def latest_versions(log: DataFrame, keys: list[str]) -> DataFrame:
     """The newest version of each key in a changelog (null keys form one group)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    log = reader.parquet(changelog_dir)
     cols = [c for c in log.columns if c != BATCH_COLUMN]
     newest = log.groupBy(*keys).agg(
         F.max(F.struct(F.col(BATCH_COLUMN), F.struct(*cols).alias("row"))).alias("v")
@@ -125,8 +131,69 @@ def start_silver_stream(
 
 def read_stream_silver(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current stream Silver: the newest best copy per id, then the range steps."""
-    latest = latest_versions(spark, changelog_dir, ["id"])
-    return incidents.validate(latest).select(*SILVER_COLUMNS)
+    return _current(*_stored_silver(spark, changelog_dir))
+
+
+class Snapshot(NamedTuple):
+    """Current Silver as a compaction left it, and the last batch that it covers."""
+
+    rows: DataFrame | None
+    last_batch: int
+
+
+def _snapshots(changelog_dir: str) -> str:
+    return f"{changelog_dir.rstrip('/')}.snapshots"
+
+
+def _stored_silver(spark: SparkSession, changelog_dir: str) -> tuple[Snapshot, DataFrame | None, int]:
+    """The newest snapshot, the changes of later batches, and the last of these batches."""
+    newest = versions.current(spark, _snapshots(changelog_dir))
+    snapshot = Snapshot(tables.read_tier(spark, newest, SILVER_SCHEMA).select(*SILVER_COLUMNS) if newest else None, versions.number(newest))
+    # A batch that is still being written belongs to no one's view yet.
+    batches = {int(f.rsplit("=", 1)[1]): f for f in session.completed_folders(spark, f"{changelog_dir}/{BATCH_COLUMN}=*")}
+    later = [f for n, f in sorted(batches.items()) if n > snapshot.last_batch]
+    if not later:
+        return snapshot, None, snapshot.last_batch
+    changes = spark.read.schema(CHANGE_SCHEMA).option("basePath", changelog_dir).parquet(*later)
+    return snapshot, changes, max(batches)
+
+
+def _current(snapshot: Snapshot, changes: DataFrame | None, last_batch: int) -> DataFrame:
+    """Snapshot rows whose ids have not changed since, and the newest copies of those that have."""
+    if changes is None:
+        if snapshot.rows is None:
+            raise FileNotFoundError("the Silver stream has not finished a batch yet")
+        return snapshot.rows
+    changed = incidents.validate(latest_versions(changes, ["id"])).select(*SILVER_COLUMNS)
+    if snapshot.rows is None:
+        return changed
+    return snapshot.rows.join(changes.select("id").distinct(), "id", "left_anti").select(*SILVER_COLUMNS).unionByName(changed)
+
+
+def _versions_by_month(snapshot: Snapshot, changes: DataFrame | None, last_batch: int) -> dict[tuple, int]:
+    """How many stored record versions a reader of Silver goes through, by month of their start time."""
+    parts = [p.select(*tables.TIER_PARTITIONS) for p in (snapshot.rows, changes) if p is not None]
+    counts = reduce(DataFrame.unionByName, parts).groupBy(*tables.TIER_PARTITIONS).count().collect()
+    return {(r["year"], r["month"]): r["count"] for r in counts}
+
+
+def compact_silver(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """Store current Silver as a snapshot, so that readers need not go through older changes.
+
+    May run while the stream does. A compaction that stops midway publishes nothing: readers keep the snapshot before it.
+    Returns one row per month of Silver: year, month, rows, and the record versions that readers go
+    through, versions_before and versions_after. Batches up to the snapshot's stay where they are.
+    """
+    stored = _stored_silver(spark, changelog_dir)
+    before = _versions_by_month(*stored)
+    if stored[1] is not None:
+        with versions.new_version(spark, _snapshots(changelog_dir), as_number=stored[2]) as folder:
+            tables.write_partitioned_tier(_current(*stored), folder)
+    left = _stored_silver(spark, changelog_dir)
+    after = _versions_by_month(*left)
+    rows = _current(*left).groupBy(*tables.TIER_PARTITIONS).count().collect()
+    found = [(r["year"], r["month"], r["count"], before.get((r["year"], r["month"]), 0), after[r["year"], r["month"]]) for r in rows]
+    return spark.createDataFrame(found, "year int, month int, rows bigint, versions_before bigint, versions_after bigint")
 
 
 def start_month_counts(
@@ -155,6 +222,6 @@ def start_month_counts(
 
 
 def read_month_counts(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    return latest_versions(spark, changelog_dir, ["year", "month", "severity"]).select(
+    return latest_versions(spark.read.parquet(changelog_dir), ["year", "month", "severity"]).select(
         "year", "month", "severity", "accidents"
     )

@@ -45,5 +45,5 @@ def start_scoring_stream(
 
 
 def read_scores(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    latest = refine.latest_versions(spark, changelog_dir, ["id"])
+    latest = refine.latest_versions(spark.read.parquet(changelog_dir), ["id"])
     return latest.where(F.col("in_range")).select(*PREDICTION_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from roadtier.sources.schema import RECORD_COLUMNS
 from roadtier.streaming import refine
 
@@ -40,3 +42,46 @@ def test_later_batches_replace_kept_copies(spark, tmp_path):
     # copy (severity 5) is out of range, so C is gone rather than falling back.
     assert got == {"A": (3, t + dt.timedelta(hours=1)), "B": (4, t)}
     assert set(refine.read_stream_silver(spark, log).columns) >= set(RECORD_COLUMNS)
+
+
+def test_silver_reads_the_same_after_compaction(spark, tmp_path, monkeypatch):
+    bronze, log, ckpt = (str(tmp_path / p) for p in ("bronze", "log", "ckpt"))
+    t = dt.datetime(2022, 5, 31, 8, 0)
+    place = {"start_lat": 40.0, "start_lng": -80.0, "year": 2022}
+
+    def arrive(*rows):
+        made = [_row(**(place | {"month": r["start_time"].month} | r)) for r in rows]
+        spark.createDataFrame(made, refine.STREAM_BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(bronze)
+        refine.start_silver_stream(spark, bronze, log, ckpt, files_per_trigger=1, partitions=2).awaitTermination()
+
+    def current():
+        return {r.id: (r.severity, r.month) for r in refine.read_stream_silver(spark, log).collect()}
+
+    def report():
+        return sorted(tuple(r) for r in refine.compact_silver(spark, log).collect())
+
+    # Made-up records. The newest copy of C is out of range and keeps the id out of Silver.
+    arrive({"id": "A", "severity": 1, "start_time": t}, {"id": "B", "severity": 2, "start_time": t}, {"id": "C", "severity": 2, "start_time": t})
+    arrive({"id": "A", "severity": 3, "start_time": t + dt.timedelta(hours=1)}, {"id": "C", "severity": 9, "start_time": t + dt.timedelta(hours=1)})
+    assert current() == {"A": (3, 5), "B": (2, 5)}
+    assert report() == [(2022, 5, 2, 5, 2)]
+    assert current() == {"A": (3, 5), "B": (2, 5)}
+    assert report() == [(2022, 5, 2, 2, 2)]  # nothing new: the snapshot stays
+
+    # An older copy of C changes nothing, B moves to another month, D is new.
+    june = t + dt.timedelta(days=2)
+    arrive({"id": "C", "severity": 1, "start_time": t - dt.timedelta(hours=1)}, {"id": "B", "severity": 4, "start_time": june}, {"id": "D", "severity": 1, "start_time": june})
+    expected = {"A": (3, 5), "B": (4, 6), "D": (1, 6)}
+    assert current() == expected
+
+    # A compaction that stops after writing leaves readers with what they had.
+    with monkeypatch.context() as patched:
+        def stop(*_):
+            raise KeyboardInterrupt
+
+        patched.setattr(refine.versions.session, "mark", stop)
+        with pytest.raises(KeyboardInterrupt):
+            refine.compact_silver(spark, log)
+    assert current() == expected
+    assert report() == [(2022, 5, 1, 3, 1), (2022, 6, 2, 2, 2)]
+    assert current() == expected
