@@ -9,7 +9,8 @@ of each (its prefix), so only texts that share prefix tokens are compared:
 2. The remaining sets are ordered from rare to common tokens. Sets that share prefix tokens,
    directly or through others, form a block; blocks are cut into tiles of bounded size.
 3. In a tile, each set gets a longer prefix the more candidates its first one would bring,
-   and has to share correspondingly more prefix tokens before a pair is verified.
+   and has to share correspondingly more prefix tokens before a pair is verified. Only such pairs
+   are compared in full, and of these only pairs that earlier links have not joined yet.
 
 Texts with equal sets are one node throughout, so copies are never compared with each other.
 """
@@ -33,6 +34,7 @@ _TEXTS_AT_ONCE = 256
 _TEXT_BYTES_PER_PART = 4_000_000
 _TILE = 1500
 _LONGEST_STEP = 8
+_PARTNERS_AT_ONCE = 64
 
 
 def _set_key(tokens: np.ndarray) -> int:
@@ -210,28 +212,49 @@ def _tiles(ordered: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     return tiles.join(ordered, "node")
 
 
-def similar_pairs(n: np.ndarray, tokens: list[np.ndarray], dfs: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all pairs of sets with 100 * intersection >= percent * union.
+def candidate_pairs(n: np.ndarray, tokens: list[np.ndarray], dfs: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the pairs of sets that may have 100 * intersection >= percent * union, the left ones ascending.
 
-    ``n`` holds the sets' full sizes, ``tokens`` what they share with others, rare tokens first.
+    ``n`` holds the sets' full sizes, ``tokens`` the numbers of those they share with others, rare tokens first.
     """
     spare = n - -(-n * percent // 100)  # tokens that a set may lack in a similar one
     gone = n - np.array([len(t) for t in tokens])
     # One more required match for each doubling of the candidates that the first prefix brings.
     cost = np.array([d[: max(s - g + 1, 0)].sum() for d, s, g in zip(dfs, spare, gone, strict=True)])
     step = np.clip(np.log2(cost + 1).astype(int), 1, np.minimum(_LONGEST_STEP, n - spare))
-    owner = np.repeat(np.arange(len(n)), [len(t) for t in tokens])
-    names, column = np.unique(np.concatenate(tokens), return_inverse=True)
-    place = np.concatenate([np.arange(len(t)) for t in tokens])
-    in_prefix = place < np.repeat(spare - gone + step, [len(t) for t in tokens])
-    near = _common(owner[in_prefix], column[in_prefix], len(n), len(names)) >= np.minimum.outer(step, step)
+    prefixes = [t[: max(k, 0)] for t, k in zip(tokens, spare - gone + step, strict=True)]
+    owner = np.repeat(np.arange(len(n)), [len(t) for t in prefixes])
+    _, column = np.unique(np.concatenate(prefixes), return_inverse=True)
+    near = _common(owner, column, len(n), int(column.max(initial=-1)) + 1) >= np.minimum.outer(step, step)
     near &= (n[:, None] * 100 >= n[None, :] * percent) & (n[None, :] * 100 >= n[:, None] * percent)
-    left, right = np.nonzero(np.triu(near, 1))
-    if not len(left):
-        return left, right
-    both = _common(owner, column, len(n), len(names))[left, right].astype(np.int64)
-    found = 100 * both >= percent * (n[left] + n[right] - both)
-    return left[found], right[found]
+    return np.nonzero(np.triu(near, 1))
+
+
+def linked_groups(n: np.ndarray, tokens: list[np.ndarray], dfs: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, a number of the group that links between similar sets join it to.
+
+    Only candidate pairs are verified, and none that is in one group already: many near copies of
+    one text cost about one comparison each.
+    """
+    names, column = np.unique(np.concatenate(tokens), return_inverse=True)
+    tokens = np.split(column, np.cumsum([len(t) for t in tokens])[:-1])
+    left, right = candidate_pairs(n, tokens, dfs, percent)
+    group = np.arange(len(n))
+    own = np.zeros(len(names), bool)
+    bounds = np.searchsorted(left, np.arange(len(n) + 1))
+    for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        own[tokens[i]] = True
+        for at in range(low, high, _PARTNERS_AT_ONCE):
+            partners = right[at : min(at + _PARTNERS_AT_ONCE, high)]
+            partners = partners[group[partners] != group[i]]
+            if len(partners):
+                others = [tokens[j] for j in partners]
+                starts = np.cumsum([0, *map(len, others[:-1])])
+                both = np.add.reduceat(own[np.concatenate(others)], starts, dtype=np.int64)
+                similar = partners[100 * both >= percent * (n[i] + n[partners] - both)]
+                group[np.isin(group, group[similar])] = group[i]
+        own[tokens[i]] = False
+    return group
 
 
 def _common(owner: np.ndarray, column: np.ndarray, rows: int, columns: int) -> np.ndarray:
@@ -266,9 +289,9 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> tu
 def _compare(percent: int):
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates("node")
-        left, right = similar_pairs(tile.n.to_numpy(), list(tile.tokens), list(tile.dfs), percent)
-        a, b = spanning_links(tile.node.to_numpy(), left, right)
-        return pd.DataFrame({"a": a, "b": b})
+        groups = tile.node.groupby(linked_groups(tile.n.to_numpy(), list(tile.tokens), list(tile.dfs), percent))
+        links = pd.DataFrame({"a": tile.node, "b": groups.transform("min")})
+        return links[groups.transform("size") > 1]
 
     return run
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,41 @@ def test_components_match_all_pairs(spark, width, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in want}
 
 
+def _numbered(sets):
+    """What a tile holds of each set: its size, its tokens from rare to common, and how many sets hold each."""
+    holders = Counter(t for s in sets for t in s)
+    ordered = [sorted((holders[t], t) for t in s if holders[t] > 1) for s in sets]
+    sizes = np.array([len(s) for s in sets])
+    return sizes, [np.array([t for _, t in o], np.int64) for o in ordered], [np.array([d for d, _ in o], np.int64) for o in ordered]
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 100])
+def test_prefixes_find_every_similar_pair(percent):
+    rng = random.Random(percent)
+    sets = []
+    for _ in range(25):
+        base = rng.sample(range(400), rng.randint(1, 60))
+        sets += [set(base) - set(rng.sample(base, rng.randint(0, len(base) // 5))) | set(rng.sample(range(400), rng.randint(0, 3))) for _ in range(6)]
+    sets = [s for s in sets if s]
+    sizes, tokens, dfs = _numbered(sets)
+    usable = [i for i, t in enumerate(tokens) if len(t) * 100 >= len(sets[i]) * percent]
+    sizes, tokens, dfs = sizes[usable], [tokens[i] for i in usable], [dfs[i] for i in usable]
+    linked = [(a, b) for (a, i), (b, j) in combinations(enumerate(usable), 2) if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
+    candidates = set(zip(*(x.tolist() for x in ngram_join.candidate_pairs(sizes, tokens, dfs, percent)), strict=True))
+    assert linked and set(linked) <= candidates
+    group = ngram_join.linked_groups(sizes, tokens, dfs, percent)
+    want = _components(range(len(usable)), linked)
+    assert {(a, b) for a, b in combinations(range(len(usable)), 2) if group[a] == group[b]} == {(a, b) for a, b in combinations(want, 2) if want[a] == want[b]}
+
+
+def test_texts_that_share_boilerplate_are_not_all_candidates():
+    # Half of each set is common to all, the other half its own or shared with one near copy.
+    common = set(range(100))
+    sets = [common | {1000 * (i // 2) + 500 + j for j in range(100)} for i in range(200)]
+    left, right = ngram_join.candidate_pairs(*_numbered(sets), 80)
+    assert sorted(zip(left.tolist(), right.tolist(), strict=True)) == [(i, i + 1) for i in range(0, 200, 2)]
+
+
 def test_join_of_nothing_and_of_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.jaccard_components(empty).count() == 0
