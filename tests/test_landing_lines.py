@@ -53,3 +53,13 @@ def test_files_and_lines_agree(spark):
     ingest.start_bronze_stream(spark, f"{run}/in", f"{run}/bronze", f"{run}/ckpt", until_drained=True, files_per_trigger=4).awaitTermination()
     streamed = ingest.read_stream_bronze(spark, f"{run}/bronze").select(name, *RECORD_COLUMNS)
     assert sorted(map(str, streamed.collect())) == want
+
+
+def test_time_of_a_micro_batch_is_set_before_the_parser(spark):
+    """As a new constant among the parser's columns it would have the parser compiled again for each batch."""
+    run = session.run_folder(spark, "test-landing-time")
+    _write(f"{run}/in", {"one.csv": ([FEED_HEADER, _record(1)], "\n")})
+    plan = ingest.landing_stream(spark, f"{run}/in")._jdf.queryExecution().analyzed().toString()
+    parser, _, source = plan.partition("MapInArrow")
+    assert "current_timestamp" not in parser
+    assert "current_timestamp" in source
