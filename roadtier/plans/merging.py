@@ -58,12 +58,12 @@ def build(bronze: DataFrame, store: SilverStore) -> tiers.TierReport:
     spark = bronze.sparkSession
     for folder in _unfinished(spark, store):
         session.mark(spark, f"{folder}/_DONE")
-    # Only ids with some copy out of range can be withheld: few rows to deduplicate a second time.
-    cleaned = incidents.clean(bronze.select(*BRONZE_COLUMNS))
-    suspects = cleaned.where(~incidents.in_valid_range()).select("id").distinct()
-    withheld = incidents.deduplicate(cleaned.join(suspects, "id", "left_semi")).where(~incidents.in_valid_range())
+    report = tiers.refine_to_silver(bronze, store.silver)
+    # An id that has copies but is not in Silver has a preferred copy out of range: the first of those that are.
+    outside = incidents.clean(bronze.select(*BRONZE_COLUMNS)).where(~incidents.in_valid_range())
+    withheld = incidents.deduplicate(outside).join(store.read(spark).select("id"), "id", "left_anti")
     withheld.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(store.withheld)
-    return tiers.refine_to_silver(bronze, store.silver)
+    return report
 
 
 def _preferred(new: str, old: str) -> Column:
@@ -125,7 +125,11 @@ def merge(spark: SparkSession, bronze: DataFrame, store: SilverStore) -> DataFra
 def _prepare(spark: SparkSession, won: DataFrame, months: list[int], folder: str, store: SilverStore) -> None:
     """Write the new content of the changed months and of ``withheld``, then say that it is complete."""
     replaced = won.select("id")
-    stay = store.read(spark).where(_month().isin(months)).join(replaced, "id", "left_anti")
+    # Stored on their own, the ids that leave Silver are known to be few, where they are: then Spark sends
+    # them to Silver's rows, and need not shuffle these.
+    won.where("old_month is not null").select("id").write.parquet(f"{folder}/leaving")
+    leaving = spark.read.schema("id string").parquet(f"{folder}/leaving")
+    stay = store.read(spark).where(_month().isin(months)).join(leaving, "id", "left_anti")
     new = incidents.validate(won.where("valid").select(*BRONZE_COLUMNS)).withColumn("silver_processed_at", F.current_timestamp())
     tables.write_partitioned_tier(stay.unionByName(new), f"{folder}/silver")
     withheld = store.read_withheld(spark).join(replaced, "id", "left_anti").unionByName(won.where("not valid").select(*BRONZE_COLUMNS))

@@ -104,3 +104,15 @@ def test_merged_tier_equals_a_rebuild(spark, data_root, name):
     assert kinds.get("inserted", 0) == now.join(before, "id", "left_anti").count()
     assert kinds.get("removed", 0) == before.join(now, "id", "left_anti").count()
     assert changes.count() == changes.select("id").distinct().count()
+
+
+def test_rows_are_shuffled_by_month_once_in_a_build_and_once_in_a_merge(spark, monkeypatch):
+    shuffles = []
+    cluster = merging.tables.layout.cluster_by_keys
+    monkeypatch.setattr(merging.tables.layout, "cluster_by_keys", lambda df, keys: shuffles.append(keys) or cluster(df, keys))
+    store = _store(spark)
+    merging.build(_bronze(spark, ("a", JAN, "x", 2), ("b", FEB, "x", 2), ("b", JAN, "x", 9), ("c", JAN, "x", 2), ("c", FEB, "x", 9)), store)
+    assert [r.id for r in store.read_withheld(spark).collect()] == ["c"]
+    merging.merge(spark, _bronze(spark, ("a", FEB, "x", 2)), store)
+    assert {(r.id, r.month) for r in store.read(spark).collect()} == {("a", 2), ("b", 2)}
+    assert len(shuffles) == 2
