@@ -50,14 +50,8 @@ def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None
     wanted = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
     if partitions:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
+    with session.settings(spark, wanted):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def bronze_source(spark: SparkSession, bronze_dir: str, files_per_trigger: int | None = None) -> DataFrame:
